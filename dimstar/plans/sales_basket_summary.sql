@@ -10,7 +10,7 @@ WITH accepted AS (
     AND upper(trim(l.product_code)) IN (SELECT upper(trim(product_code)) FROM products WHERE product_code IS NOT NULL)
     AND upper(trim(l.store_code)) IN (SELECT upper(trim(store_code)) FROM stores WHERE store_code IS NOT NULL)
 )
-SELECT txn_id, arg_min(store_code, (sold_at, line_no, line_id)) AS store_code, min(sold_at) AS started_at,
+SELECT txn_id, arg_min_null(store_code, (sold_at, line_no, line_id)) AS store_code, min(sold_at) AS started_at,
        CAST(count(*) AS BIGINT) AS line_count, CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(cents) AS DECIMAL(18,2)) AS basket_amount
 FROM accepted GROUP BY txn_id

@@ -12,7 +12,7 @@ WITH accepted AS (
 ), s AS (SELECT upper(trim(store_code)) AS store_code, array_to_string(list_transform(string_split(lower(trim(region)), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS region, country, state, time_zone, currency, unit_id FROM stores), priced AS (
   SELECT a.store_code, CAST(year(a.sale_date) * 100 + month(a.sale_date) AS INTEGER) AS month, s.currency, a.cents,
          CASE WHEN s.currency = 'ALD' THEN 1.0 ELSE
-           (SELECT arg_max(r.rate_to_ald, r.rate_date) FROM fx_rates r
+           (SELECT arg_max_null(r.rate_to_ald, r.rate_date) FROM fx_rates r
             WHERE r.currency = s.currency AND r.rate_date <= a.sale_date) END AS rate
   FROM accepted a JOIN s USING (store_code))
 SELECT store_code, month, currency, CAST(sum(cents) AS DECIMAL(18,2)) AS local_revenue,
