@@ -52,3 +52,18 @@ def screen(df: DataFrame, rules: dict[str, Column], keep: list[str]) -> DataFram
         lambda x: x.isNotNull())
     return (df.select(*keep, failed.alias("_failed"))
             .select(*keep, F.explode("_failed").alias("rule")))
+
+
+def flag_members(df: DataFrame, members: DataFrame, column: str, member_column: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: is ``column`` one of ``members[member_column]``?
+
+    NULL keys are flagged NULL without entering the join, so a large NULL
+    group never lands in one shuffle partition.
+    """
+    m = members.select(F.col(member_column).alias(f"_{flag}_k")).distinct().withColumn(f"_{flag}_hit", F.lit(True))
+    keyed = df.filter(F.col(column).isNotNull())
+    hit = (keyed.join(m, keyed[column] == m[f"_{flag}_k"], "left")
+           .withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False)))
+           .drop(f"_{flag}_k", f"_{flag}_hit"))
+    nulls = df.filter(F.col(column).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
+    return hit.unionByName(nulls)

@@ -84,12 +84,14 @@ def drill_across(facts: list[DataFrame], by: list[str], fill: dict[str, object]
     measures missing on one side take the ``fill`` value.
     """
     def combine(left: DataFrame, right: DataFrame) -> DataFrame:
-        cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in by])
-        keys = [F.coalesce(left[c], right[c]).alias(c) for c in by]
+        lk = left.select(*[F.col(c).alias(f"_l_{c}") for c in by], *[c for c in left.columns if c not in by])
+        rk = right.select(*[F.col(c).alias(f"_r_{c}") for c in by], *[c for c in right.columns if c not in by])
+        cond = reduce(lambda a, b: a & b, [F.col(f"_l_{c}").eqNullSafe(F.col(f"_r_{c}")) for c in by])
         # A key is NULL on a side only when that side has no row or its group is NULL,
         # so coalescing the two sides gives the group of the combined row.
-        rest = [left[c] for c in left.columns if c not in by] + [right[c] for c in right.columns if c not in by]
-        return left.join(right, cond, "full_outer").select(*keys, *rest)
+        keys = [F.coalesce(F.col(f"_l_{c}"), F.col(f"_r_{c}")).alias(c) for c in by]
+        rest = [c for c in left.columns if c not in by] + [c for c in right.columns if c not in by]
+        return lk.join(rk, cond, "full_outer").select(*keys, *rest)
 
     out = reduce(combine, facts)
     return out.fillna(fill) if fill else out
