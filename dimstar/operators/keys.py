@@ -7,45 +7,59 @@ from pyspark.sql import functions as F
 
 from dimstar.functions.codes import clean_code
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+def _order_cols(order_by: list[str | Column]) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def _order_cols(order_by: list[str | Column]) -> list[Column]:
-    cols = []
-    for c in order_by:
-        cols.append(F.col(c).asc_nulls_first() if isinstance(c, str) else c)
-    return cols
+def _range_bounds(df: DataFrame, cols: list[Column], buckets: int, seed: int = 17) -> list:
+    """Up to ``buckets - 1`` ascending sample values of the key, as bucket bounds."""
+    total = df.count()
+    if total == 0 or buckets <= 1:
+        return []
+    fraction = min(1.0, 64.0 * buckets / total)
+    sample = (df.select(F.struct(*cols).alias("k")).sample(False, fraction, seed)
+              .orderBy(F.asc_nulls_first("k")).collect())
+    step = max(1, len(sample) // buckets)
+    bounds = [sample[i]["k"] for i in range(step, len(sample), step)]
+    return bounds[: buckets - 1]
 
 
 def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: int = 0,
                 partitions: int | None = None) -> DataFrame:
-    """Add ``key`` = ``start`` + 1-based position of each row in ascending ``order_by``.
+    """Add ``key`` = ``start`` + 1-based position of each row in ascending ``order_by``
+    (NULLs first).
 
-    ``order_by`` must identify rows uniquely. Rather than a global
-    ``row_number`` (which pulls every row into one task), rows are range
-    partitioned, numbered within their partition, and shifted by the row
-    counts of the partitions before them. The result equals
-    ``row_number() OVER (ORDER BY order_by)`` whatever the partitioning, so
-    keys are 1..n without gaps and stable across reruns. Pass the largest
-    existing key as ``start`` to extend a dimension without renumbering it.
+    ``order_by`` must identify rows uniquely. A global ``row_number`` would
+    pull every row into one task, so rows are split into value ranges whose
+    bounds come from a small sample; each row's range follows from its own
+    values, rows are numbered within their range, and each range is shifted
+    by the row counts of the ranges before it. The result equals
+    ``row_number() OVER (ORDER BY order_by)`` however the data is
+    partitioned, so keys are 1..n without gaps and stable across reruns.
+    Pass the largest existing key as ``start`` to extend a dimension without
+    renumbering it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordering = _order_cols(order_by)
-    numbered = (df.repartitionByRange(n, *ordering)
-                .sortWithinPartitions(*ordering)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_row", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)))
-    offsets = (numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    cols = _order_cols(order_by)
+    fields = df.select(*cols).schema.fields
+    bounds = _range_bounds(df, cols, n)
+    key_value = F.struct(*cols)
+    bucket = F.lit(0)
+    for b in bounds:
+        literal = F.struct(*[F.lit(b[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+        bucket = bucket + (key_value >= literal).cast("int")
+    ranged = df.withColumn("_bucket", bucket)
+    offsets = (ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(Window.orderBy("_pid")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("_pid", "_offset"))
-    # One row per partition: always small enough to broadcast.
-    return (numbered.join(F.broadcast(offsets), "_pid")
-            .withColumn(key, (F.lit(start) + F.col("_offset") + F.col("_row") + 1).cast("long"))
-            .drop("_pid", "_row", "_offset"))
+                   F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)))
+               .select("_bucket", "_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*[c.asc_nulls_first() for c in cols])
+    # One row per range: always small enough to broadcast.
+    return (ranged.join(F.broadcast(offsets), "_bucket")
+            .withColumn(key, (F.lit(start) + F.col("_offset") + F.row_number().over(within)).cast("long"))
+            .drop("_bucket", "_offset"))
 
 
 def resolve_keys(fact: DataFrame, dim: DataFrame, natural_key: str, key: str,

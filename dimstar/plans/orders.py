@@ -71,17 +71,57 @@ STATE_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())]
                             + [T.StructField(c, T.TimestampType()) for c in TIME_COLS])
 
 
+STATE_TABLE, PENDING_TABLE, SNAPSHOT_TABLE = "order_fulfilment_state", "order_events_pending", "fact_order_fulfilment"
+
+
+def merge_event_batch(wh: Warehouse, batch_events: DataFrame) -> None:
+    """Merge one batch of cleaned order events into the accumulating snapshot state.
+
+    Opens rows for orders whose ordered event the batch (or the held
+    events) brings, merges later milestones into open rows (the earliest
+    time of each milestone wins, so replaying a batch changes nothing) and
+    holds milestones of orders not yet opened in the pending table. An
+    update never inserts a row.
+    """
+    spark = wh.spark
+    empty = spark.createDataFrame([], STATE_SCHEMA)
+    state = wh.read(STATE_TABLE, STATE_SCHEMA) if wh.exists(STATE_TABLE) else empty
+    pending = wh.read(PENDING_TABLE, STATE_SCHEMA) if wh.exists(PENDING_TABLE) else empty
+    incoming = milestone_times(batch_events, "order_id", "milestone", "event_at", MILESTONES)
+    incoming = combine_times(incoming, pending, "order_id", MILESTONES)
+    known = state.select("order_id")
+    updates = incoming.join(known, "order_id", "left_semi")
+    fresh = incoming.join(known, "order_id", "left_anti")
+    opens = fresh.filter(F.col("ordered_at").isNotNull())
+    held = fresh.filter(F.col("ordered_at").isNull())
+    merged = combine_times(state, updates, "order_id", MILESTONES).unionByName(opens.select(*STATE_SCHEMA.names))
+    # Both results read the current state and pending tables: materialise
+    # them before either table is replaced.
+    wh.checkpoint_dir()
+    merged = merged.select(*STATE_SCHEMA.names).checkpoint(eager=True)
+    held = held.select(*STATE_SCHEMA.names).checkpoint(eager=True)
+    wh.write_state(STATE_TABLE, merged)
+    wh.write_state(PENDING_TABLE, held, operation="CREATE OR REPLACE")
+
+
+def publish_snapshot(wh: Warehouse, order_headers: DataFrame) -> DataFrame:
+    """Write ``fact_order_fulfilment`` from the merged state and return it."""
+    state = wh.read(STATE_TABLE, STATE_SCHEMA) if wh.exists(STATE_TABLE) \
+        else wh.spark.createDataFrame([], STATE_SCHEMA)
+    wh.replace(SNAPSHOT_TABLE, snapshot_from_times(state, order_headers))
+    return wh.read(SNAPSHOT_TABLE).select(*SNAPSHOT_COLUMNS)
+
+
 def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                           granularity: str = "quarter", max_batches: int | None = None) -> DataFrame:
     """Maintain ``fact_order_fulfilment`` by merging recorded-at batches of events.
 
-    Each batch opens rows for orders whose ordered event it brings, merges
-    later milestones into open rows (earliest time wins, so a replayed batch
-    changes nothing) and holds milestones of orders not yet opened in
-    ``order_events_pending`` until their order opens; an update never
-    inserts a row. Processed batches are recorded in ``_processed_batches``;
-    rerunning with the same warehouse resumes at the first unprocessed batch.
-    ``max_batches`` stops early (to exercise resuming).
+    Events are processed in batches by the period (``granularity``) of their
+    ``recorded_at``; each batch goes through ``merge_event_batch``. Processed
+    batches are recorded in ``_processed_batches``; rerunning with the same
+    warehouse resumes at the first unprocessed batch, and a batch redone
+    after a stop changes nothing it had already merged. ``max_batches``
+    stops early (to exercise resuming).
     """
     ensure_utc(spark)
     wh = warehouse or Warehouse(spark)
@@ -91,34 +131,13 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse: Wareh
     done = set()
     if wh.exists("_processed_batches"):
         done = {r["batch"] for r in wh.read("_processed_batches").collect()}
-    state_name, pending_name = "order_fulfilment_state", "order_events_pending"
-    empty = spark.createDataFrame([], STATE_SCHEMA)
     todo = [b for b in batches if b not in done]
     if max_batches is not None:
         todo = todo[:max_batches]
     for b in todo:
-        state = wh.read(state_name, STATE_SCHEMA) if wh.exists(state_name) else empty
-        pending = wh.read(pending_name, STATE_SCHEMA) if wh.exists(pending_name) else empty
-        incoming = milestone_times(events.filter(F.col("_batch") == b), "order_id", "milestone",
-                                   "event_at", MILESTONES)
-        incoming = combine_times(incoming, pending, "order_id", MILESTONES)
-        known = state.select("order_id")
-        updates = incoming.join(known, "order_id", "left_semi")
-        fresh = incoming.join(known, "order_id", "left_anti")
-        opens = fresh.filter(F.col("ordered_at").isNotNull())
-        held = fresh.filter(F.col("ordered_at").isNull())
-        merged = combine_times(state, updates, "order_id", MILESTONES).unionByName(opens.select(*STATE_SCHEMA.names))
-        # Both results read the current state and pending tables: materialise
-        # them before either table is replaced.
-        wh.checkpoint_dir()
-        merged = merged.select(*STATE_SCHEMA.names).checkpoint(eager=True)
-        held = held.select(*STATE_SCHEMA.names).checkpoint(eager=True)
-        wh.write_state(state_name, merged)
-        wh.write_state(pending_name, held, operation="CREATE OR REPLACE")
+        merge_event_batch(wh, events.filter(F.col("_batch") == b).drop("_batch"))
         wh.append("_processed_batches", spark.createDataFrame([(b,)], "batch string"))
-    state = wh.read(state_name, STATE_SCHEMA) if wh.exists(state_name) else empty
-    wh.replace("fact_order_fulfilment", snapshot_from_times(state, f.order_headers))
-    return wh.read("fact_order_fulfilment").select(*SNAPSHOT_COLUMNS)
+    return publish_snapshot(wh, f.order_headers)
 
 
 def order_lag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
