@@ -68,7 +68,7 @@ def feed_files(pos_lines: DataFrame) -> list[str]:
 
 
 def sales_incremental_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                           files_per_batch: int = 500, max_batches: int | None = None) -> DataFrame:
+                           files_per_batch: int = 1000, max_batches: int | None = None) -> DataFrame:
     """Load the till feed file by file into ``fact_sales_incremental``.
 
     Files are taken in arrival order, in batches of ``files_per_batch``. A

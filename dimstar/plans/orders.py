@@ -67,8 +67,11 @@ def _batch_label(granularity: str):
     return F.year("recorded_at").cast("string")
 
 
-STATE_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())]
+TIMES_SCHEMA = T.StructType([T.StructField("order_id", T.StringType())]
                             + [T.StructField(c, T.TimestampType()) for c in TIME_COLS])
+# The merged state is partitioned by the month an order opened in, which
+# never changes, so a batch rewrites only the months of the orders it touches.
+STATE_SCHEMA = T.StructType(TIMES_SCHEMA.fields + [T.StructField("open_month", T.IntegerType())])
 
 
 STATE_TABLE, PENDING_TABLE, SNAPSHOT_TABLE = "order_fulfilment_state", "order_events_pending", "fact_order_fulfilment"
@@ -81,39 +84,58 @@ def merge_event_batch(wh: Warehouse, batch_events: DataFrame) -> None:
     events) brings, merges later milestones into open rows (the earliest
     time of each milestone wins, so replaying a batch changes nothing) and
     holds milestones of orders not yet opened in the pending table. An
-    update never inserts a row.
+    update never inserts a row. Only the ``open_month`` partitions of the
+    touched orders are read and rewritten; finding them reads just the
+    ``order_id`` and ``open_month`` columns of the state.
     """
     spark = wh.spark
-    empty = spark.createDataFrame([], STATE_SCHEMA)
-    state = wh.read(STATE_TABLE, STATE_SCHEMA) if wh.exists(STATE_TABLE) else empty
-    pending = wh.read(PENDING_TABLE, STATE_SCHEMA) if wh.exists(PENDING_TABLE) else empty
+    names = TIMES_SCHEMA.names
+    has_state = wh.exists(STATE_TABLE)
+    pending = wh.read(PENDING_TABLE, TIMES_SCHEMA) if wh.exists(PENDING_TABLE) \
+        else spark.createDataFrame([], TIMES_SCHEMA)
     incoming = milestone_times(batch_events, "order_id", "milestone", "event_at", MILESTONES)
     incoming = combine_times(incoming, pending, "order_id", MILESTONES)
-    known = state.select("order_id")
-    updates = incoming.join(known, "order_id", "left_semi")
-    fresh = incoming.join(known, "order_id", "left_anti")
-    opens = fresh.filter(F.col("ordered_at").isNotNull())
-    held = fresh.filter(F.col("ordered_at").isNull())
-    merged = combine_times(state, updates, "order_id", MILESTONES).unionByName(opens.select(*STATE_SCHEMA.names))
+    if has_state:
+        index = wh.read(STATE_TABLE, STATE_SCHEMA).select("order_id", "open_month")
+        updates = incoming.join(index, "order_id", "inner")
+        fresh = incoming.join(index, "order_id", "left_anti")
+    else:
+        updates = spark.createDataFrame([], STATE_SCHEMA)
+        fresh = incoming
+    opens = (fresh.filter(F.col("ordered_at").isNotNull())
+             .withColumn("open_month", (F.year(utc_date("ordered_at")) * 100 + F.month(utc_date("ordered_at"))).cast("int")))
+    held = fresh.filter(F.col("ordered_at").isNull()).select(*names)
+    wh.checkpoint_dir()
+    changed = updates.select(*STATE_SCHEMA.names).unionByName(opens.select(*STATE_SCHEMA.names)).checkpoint(eager=True)
+    months = [r["open_month"] for r in changed.select("open_month").distinct().collect()]
+    if has_state and months:
+        old = wh.read(STATE_TABLE, STATE_SCHEMA).filter(F.col("open_month").isin(months))
+        merged = (old.unionByName(changed).groupBy("order_id")
+                  .agg(*[F.min(c).alias(c) for c in TIME_COLS], F.first("open_month").alias("open_month")))
+    else:
+        merged = changed
     # Both results read the current state and pending tables: materialise
     # them before either table is replaced.
-    wh.checkpoint_dir()
     merged = merged.select(*STATE_SCHEMA.names).checkpoint(eager=True)
-    held = held.select(*STATE_SCHEMA.names).checkpoint(eager=True)
-    wh.write_state(STATE_TABLE, merged)
-    wh.write_state(PENDING_TABLE, held, operation="CREATE OR REPLACE")
+    held = held.checkpoint(eager=True)
+    if months:
+        if has_state:
+            wh.overwrite_partitions(STATE_TABLE, merged, ["open_month"], operation="MERGE")
+        else:
+            wh.replace(STATE_TABLE, merged, partition_by=["open_month"])
+    wh.replace(PENDING_TABLE, held)
 
 
 def publish_snapshot(wh: Warehouse, order_headers: DataFrame) -> DataFrame:
     """Write ``fact_order_fulfilment`` from the merged state and return it."""
-    state = wh.read(STATE_TABLE, STATE_SCHEMA) if wh.exists(STATE_TABLE) \
-        else wh.spark.createDataFrame([], STATE_SCHEMA)
+    state = wh.read(STATE_TABLE, STATE_SCHEMA).select(*TIMES_SCHEMA.names) if wh.exists(STATE_TABLE) \
+        else wh.spark.createDataFrame([], TIMES_SCHEMA)
     wh.replace(SNAPSHOT_TABLE, snapshot_from_times(state, order_headers))
     return wh.read(SNAPSHOT_TABLE).select(*SNAPSHOT_COLUMNS)
 
 
 def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                          granularity: str = "quarter", max_batches: int | None = None) -> DataFrame:
+                          granularity: str = "year", max_batches: int | None = None) -> DataFrame:
     """Maintain ``fact_order_fulfilment`` by merging recorded-at batches of events.
 
     Events are processed in batches by the period (``granularity``) of their

@@ -90,14 +90,18 @@ class Warehouse:
         return self._write(table, df, "overwrite", operation, partition_by, dynamic=True)
 
     def write_state(self, table: str, df: DataFrame, operation: str = MERGE,
-                    partition_by: list[str] | None = None, dynamic: bool = False) -> int:
+                    partition_by: list[str] | None = None, dynamic: bool = False,
+                    materialised: bool = False) -> int:
         """Write a new state computed from the table itself (a merge result).
 
-        The state is first materialised in the checkpoint folder, which cuts
-        the lineage back to the files about to be replaced.
+        Unless ``materialised`` says it already is, the state is first
+        materialised in the checkpoint folder, which cuts the lineage back to
+        the files about to be replaced.
         """
-        self.checkpoint_dir()
-        state = df.checkpoint(eager=True)
+        state = df
+        if not materialised:
+            self.checkpoint_dir()
+            state = df.checkpoint(eager=True)
         return self._write(table, state, "overwrite", operation, partition_by, dynamic=dynamic)
 
     def _write(self, table: str, df: DataFrame, mode: str, operation: str,
