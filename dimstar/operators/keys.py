@@ -24,6 +24,20 @@ def _range_bounds(df: DataFrame, cols: list[Column], buckets: int, seed: int = 1
     return bounds[: buckets - 1]
 
 
+def range_bucket(df: DataFrame, cols: list[Column], buckets: int | None = None) -> Column:
+    """Index of the sampled value range holding each row's ``cols`` (ascending,
+    NULLs first). Ranges hold similar row counts however skewed any single
+    column is, and a row's range depends only on its own values."""
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fields = df.select(*cols).schema.fields
+    key_value = F.struct(*cols)
+    bucket = F.lit(0)
+    for b in _range_bounds(df, cols, n):
+        literal = F.struct(*[F.lit(b[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+        bucket = bucket + (key_value >= literal).cast("int")
+    return bucket
+
+
 def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: int = 0,
                 partitions: int | None = None) -> DataFrame:
     """Add ``key`` = ``start`` + 1-based position of each row in ascending ``order_by``
@@ -39,17 +53,8 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: in
     Pass the largest existing key as ``start`` to extend a dimension without
     renumbering it.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order_by)
-    fields = df.select(*cols).schema.fields
-    bounds = _range_bounds(df, cols, n)
-    key_value = F.struct(*cols)
-    bucket = F.lit(0)
-    for b in bounds:
-        literal = F.struct(*[F.lit(b[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
-        bucket = bucket + (key_value >= literal).cast("int")
-    ranged = df.withColumn("_bucket", bucket)
+    ranged = df.withColumn("_bucket", range_bucket(df, cols, partitions))
     offsets = (ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),

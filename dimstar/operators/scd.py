@@ -3,11 +3,12 @@ effective-date join that finds the version in force at a fact's time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstar.operators.changes import any_of, null_safe_differs
 from dimstar.operators.keys import assign_keys
+from dimstar.operators.ordering import shift_within
 
 
 def _struct(cols: list[str]) -> Column:
@@ -49,15 +50,18 @@ def scd2_versions(changes: DataFrame, key: str, order: list[str], op: str, track
     or has different tracked values. ``valid_to`` is the time of the next
     version start or delete, NULL while open.
     """
-    w = Window.partitionBy(key).orderBy(*order)
     ts = order[0]
-    prev_op = F.lag(op).over(w)
-    differs = any_of([null_safe_differs(F.col(c), F.lag(c).over(w)) for c in tracked])
+    # Neighbours come from a range-balanced shift, not a window per member,
+    # so a member with a very long change history is spread over many tasks.
+    prev = shift_within(changes, key, order, [op, *tracked], -1, "_p_")
+    differs = any_of([null_safe_differs(F.col(c), F.col(f"_p_{c}")) for c in tracked])
     is_upsert = F.col(op) != delete_value
+    prev_op = F.col(f"_p_{op}")
     starts = (prev_op.isNull() | (prev_op == delete_value) | differs)
-    marked = changes.withColumn("_start", is_upsert & starts).withColumn("_delete", ~is_upsert)
-    bounds = marked.filter(F.col("_start") | F.col("_delete"))
-    versions = (bounds.withColumn("valid_to", F.lead(ts).over(w))
+    marked = prev.withColumn("_start", is_upsert & starts).withColumn("_delete", ~is_upsert)
+    bounds = marked.filter(F.col("_start") | F.col("_delete")).select(key, *order, "_start", *tracked)
+    versions = (shift_within(bounds, key, order, [ts], 1, "_n_")
+                .withColumn("valid_to", F.col(f"_n_{ts}"))
                 .filter(F.col("_start"))
                 .select(key, *tracked, F.col(ts).alias("valid_from"), "valid_to",
                         F.col("valid_to").isNull().alias("is_current")))
@@ -70,10 +74,10 @@ def scd2_versions(changes: DataFrame, key: str, order: list[str], op: str, track
 def scd3(changes: DataFrame, key: str, order: list[str], column: str, current_name: str,
          previous_name: str, changed_at_name: str) -> DataFrame:
     """Type 3: the current value and the value before its last change."""
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(column).over(w)
-    marked = (changes.withColumn("_prev", prev).withColumn("_rn", F.row_number().over(w))
-              .withColumn("_chg", (F.col("_rn") > 1) & null_safe_differs(F.col(column), F.col("_prev"))))
+    marker = order[-1]
+    shifted = shift_within(changes, key, order, [column, marker], -1, "_p_")
+    marked = (shifted.withColumn("_prev", F.col(f"_p_{column}"))
+              .withColumn("_chg", F.col(f"_p_{marker}").isNotNull() & null_safe_differs(F.col(column), F.col("_prev"))))
     latest = F.max_by(F.col(column), _struct(order))
     last_change = F.max_by(F.when(F.col("_chg"), F.struct(F.col("_prev").alias("p"), F.col(order[0]).alias("t"))),
                            F.when(F.col("_chg"), _struct(order)))
