@@ -67,3 +67,21 @@ def flag_members(df: DataFrame, members: DataFrame, column: str, member_column:
            .drop(f"_{flag}_k", f"_{flag}_hit"))
     nulls = df.filter(F.col(column).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
     return hit.unionByName(nulls)
+
+
+def conform(df: DataFrame, schema, by_position: bool = False) -> DataFrame:
+    """Shape rows to a declared schema: columns by name (or by position), each
+    cast to its declared type; columns the schema lacks are dropped and
+    missing ones fail. Nothing is inferred."""
+    names = schema.names
+    if by_position:
+        if len(df.columns) < len(names):
+            raise DataQualityError(f"expected {len(names)} columns, got {len(df.columns)}")
+        cols = [F.col(df.columns[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    else:
+        missing = [n for n in names if n not in df.columns]
+        if missing:
+            raise DataQualityError(f"missing columns {missing}")
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    out = df.select(*cols)
+    return require_not_null(out, [f.name for f in schema.fields if not f.nullable])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimstar.functions import date_key, money, month_key, sum_cents, utc_date
 from dimstar.operators.keys import resolve_keys
+from dimstar.operators.quality import require_not_null
 from dimstar.plans.cleansing import CLEAN_COLUMNS, accepted_lines, screen_lines, to_clean_lines
 from dimstar.plans.dimensions import product_dimension, store_dimension
 from dimstar.session import ensure_utc
@@ -42,7 +43,7 @@ def sales_transaction_fact_load(spark: SparkSession, source_dir: str, warehouse:
     screened = screen_lines(f.pos_lines, f.products, f.stores)
     wh.append("fact_sales_quarantine", screened.filter(F.size("reasons") > 0))
     fact = transaction_fact(accepted_lines(f.pos_lines, f.products, f.stores), dim_product, dim_store)
-    wh.append("fact_sales", fact)
+    wh.append("fact_sales", require_not_null(fact, ["line_id", "date_key", "product_key", "store_key"]))
     return wh.read("fact_sales").select(*FACT_COLUMNS)
 
 
