@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimstar.operators.ordering import running_totals_within
+
 
 def rates_in_force(rates: DataFrame, key: str, date: str, value: str, needed_dates: DataFrame,
                    home: str | None = None, home_currency_col: str = "currency",
@@ -47,23 +49,24 @@ def allocate(lines: DataFrame, group: list[str], order: list[str], weight: str,
     weight in ``order`` and T the group total, rounding half away from zero,
     so the parts of a group sum exactly to F. When T <= 0 the first line takes
     everything. Arithmetic is done in whole cents (integers), so rounding is
-    exact; one window per group, i.e. one shuffle on ``group``.
+    exact.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*group)
+    if len(group) != 1:
+        raise ValueError("allocate takes one group column")
+    g = group[0]
     in_cents = (F.col(weight) * 100).cast("long")
-    df = (lines.withColumn("_w", in_cents)
-          .withColumn("_c", F.sum("_w").over(running))
-          .withColumn("_t", F.sum("_w").over(total))
-          .withColumn("_rn", F.row_number().over(w))
-          .withColumn("_f", (F.col(amount) * 100).cast("long")))
+    weighted = lines.withColumn("_w", in_cents).withColumn("_one", F.lit(1))
+    # Running weight and line number per group, balanced over value ranges so
+    # a group with very many lines is not handled by a single task.
+    df = running_totals_within(weighted, g, order, {"_c": "_w", "_rn": "_one"})
+    totals = weighted.groupBy(g).agg(F.sum("_w").alias("_t"))
+    df = (df.join(totals, g).withColumn("_f", (F.col(amount) * 100).cast("long")))
     share_now = _round_div(F.col("_f") * F.col("_c"), F.col("_t"))
     share_before = _round_div(F.col("_f") * (F.col("_c") - F.col("_w")), F.col("_t"))
     alloc_cents = (F.when(F.col("_t") <= 0, F.when(F.col("_rn") == 1, F.col("_f")).otherwise(F.lit(0)))
                    .otherwise(share_now - share_before))
     return (df.withColumn(out, (alloc_cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)"))
-            .drop("_w", "_c", "_t", "_rn", "_f"))
+            .drop("_w", "_c", "_t", "_rn", "_f", "_one"))
 
 
 def period_to_date(df: DataFrame, by: list[str], reset: list[str], order: str, measure: str,

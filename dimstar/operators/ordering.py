@@ -43,3 +43,33 @@ def shift_within(df: DataFrame, key: str, order: list[str], columns: list[str],
     for i, c in enumerate(columns):
         out = out.withColumn(f"{prefix}{c}", F.when(same, F.col(f"_n.v{i}")))
     return out.drop("_rb", "_n", "_from")
+
+
+def running_totals_within(df: DataFrame, key: str, order: list[str], values: dict[str, str],
+                          buckets: int | None = None) -> DataFrame:
+    """Add running totals (through the current row) of ``values`` (output ->
+    column) per ``key`` in ``order``, balanced like ``shift_within``.
+
+    Within each value range the totals run per key; a key that started in
+    earlier ranges adds a carry-in: the sum of its rows in those ranges, taken
+    from a table with one row per range. ``order`` must make rows of a key
+    unique.
+    """
+    sort_cols = [F.col(key), *[F.col(c) for c in order]]
+    ranged = df.withColumn("_rb", range_bucket(df, sort_cols, buckets))
+    running = Window.partitionBy("_rb", key).orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.struct(*sort_cols)
+    edges = ranged.groupBy("_rb").agg(F.min_by(key, position).alias("_first"), F.max_by(key, position).alias("_last"))
+    # Totals of each range's last key within that range (one row per range).
+    lasts = (ranged.join(F.broadcast(edges.select("_rb", F.col("_last").alias(key))), ["_rb", key])
+             .groupBy("_rb", key).agg(*[F.sum(c).alias(f"_t_{o}") for o, c in values.items()]))
+    earlier = lasts.select(F.col("_rb").alias("_prb"), F.col(key).alias("_k"), *[f"_t_{o}" for o in values])
+    carry = (edges.join(earlier, (earlier["_k"] == edges["_first"]) & (earlier["_prb"] < edges["_rb"]), "left")
+             .groupBy("_rb", "_first").agg(*[F.coalesce(F.sum(f"_t_{o}"), F.lit(0)).alias(f"_carry_{o}")
+                                             for o in values]))
+    out = ranged.join(F.broadcast(carry), "_rb", "left")
+    for o, c in values.items():
+        carried = F.when(F.col(key) == F.col("_first"), F.col(f"_carry_{o}")).otherwise(F.lit(0))
+        out = out.withColumn(o, F.sum(c).over(running) + carried)
+    return out.drop("_rb", "_first", *[f"_carry_{o}" for o in values])

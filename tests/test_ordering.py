@@ -18,3 +18,15 @@ def test_shift_matches_window(spark):
     got = shift_within(shift_within(df, "k", ["t"], ["v"], -1, "p_", buckets=9), "k", ["t"], ["v"], 1, "n_", buckets=9)
     got = got.select("k", "t", F.col("p_v").alias("p"), F.col("n_v").alias("n"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_running_totals_match_window(spark):
+    df = spark.range(0, 2500).select(
+        F.when(F.col("id") % 10 < 6, F.lit(3)).otherwise(F.col("id") % 11).alias("k"),
+        F.col("id").alias("t"), (F.col("id") % 7 - 2).alias("v"))
+    from dimstar.operators.ordering import running_totals_within
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "t", F.sum("v").over(w).alias("s"), F.count("v").over(w).alias("n"))
+    got = running_totals_within(df.withColumn("one", F.lit(1)), "k", ["t"], {"s": "v", "n": "one"}, buckets=7)
+    assert sorted(tuple(r) for r in got.select("k", "t", "s", "n").collect()) == \
+        sorted(tuple(r) for r in want.collect())
