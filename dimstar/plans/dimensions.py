@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimstar.functions import money, title_words
 from dimstar.operators.dimensions import build_dimension

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstar.functions import date_key, money, month_key, sum_cents, utc_date
-from dimstar.operators.keys import resolve_keys
+from dimstar.operators.keys import assign_keys, resolve_keys
 from dimstar.operators.quality import require_not_null
 from dimstar.plans.cleansing import CLEAN_COLUMNS, accepted_lines, screen_lines, to_clean_lines
 from dimstar.plans.dimensions import product_dimension, store_dimension
@@ -62,38 +62,42 @@ def sales_daily_fact_load(spark: SparkSession, source_dir: str, warehouse: Wareh
     return wh.read("fact_sales_daily").select("date_key", "product_key", "store_key", "quantity_sold", "sales_amount")
 
 
-def feed_files(pos_lines: DataFrame) -> list[str]:
-    """Feed file names in order of their earliest ``loaded_at`` (ties by name)."""
-    files = pos_lines.groupBy("source_file").agg(F.min("loaded_at").alias("_first"))
-    return [r["source_file"] for r in files.orderBy("_first", "source_file").collect()]
+def feed_files(pos_lines: DataFrame) -> DataFrame:
+    """Feed files with their earliest ``loaded_at`` (the order they are loaded in)."""
+    return pos_lines.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded_at"))
 
 
 def sales_incremental_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                            files_per_batch: int = 1000, max_batches: int | None = None) -> DataFrame:
     """Load the till feed file by file into ``fact_sales_incremental``.
 
-    Files are taken in arrival order, in batches of ``files_per_batch``. A
-    batch appends the accepted lines of its files whose ``line_id`` is not
-    already in the fact (the earliest file holding a line loads it), then
-    records its files in ``_processed_files``. Rerunning with the same
-    warehouse resumes at the first unprocessed file; a batch interrupted
-    after its append but before its record is redone without repeating
-    lines, because loaded ids are skipped. ``max_batches`` stops early.
+    Files are taken in order of their earliest ``loaded_at`` (ties by name),
+    in batches of ``files_per_batch``. A batch appends the accepted lines of
+    its files whose ``line_id`` is not already in the fact (the earliest file
+    holding a line loads it), then records its files in ``_processed_files``.
+    Rerunning with the same warehouse resumes at the first unprocessed file;
+    a batch interrupted after its append but before its record is redone
+    without repeating lines, because loaded ids are skipped. The file list is
+    ranked in Spark (only the number of batches reaches the driver).
+    ``max_batches`` stops early.
     """
     ensure_utc(spark)
     f = Feeds(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     fact_name, log_name = "fact_sales_incremental", "_processed_files"
-    done = set()
+    files = feed_files(f.pos_lines)
     if wh.exists(log_name):
-        done = {r["source_file"] for r in wh.read(log_name).select("source_file").collect()}
-    todo = [name for name in feed_files(f.pos_lines) if name not in done]
-    dim_product, dim_store = _dims(f)
-    batches = [todo[i:i + files_per_batch] for i in range(0, len(todo), files_per_batch)]
+        files = files.join(wh.read(log_name).select("source_file"), "source_file", "left_anti")
+    ranked = assign_keys(files, "file_rank", ["first_loaded_at", "source_file"])
+    wh.checkpoint_dir()
+    ranked = ranked.withColumn("batch", ((F.col("file_rank") - 1) / files_per_batch).cast("long")).checkpoint(eager=True)
+    last = ranked.agg(F.max("batch").alias("b")).first()["b"]
+    batches = [] if last is None else list(range(last + 1))
     if max_batches is not None:
         batches = batches[:max_batches]
-    for files in batches:
-        order = spark.createDataFrame(list(enumerate(files)), "file_rank int, source_file string")
+    dim_product, dim_store = _dims(f)
+    for b in batches:
+        order = ranked.filter(F.col("batch") == b).select("source_file", "file_rank")
         raw = f.pos_lines.join(F.broadcast(order), "source_file")
         # Within the batch, a line repeated across files is loaded from its earliest file.
         lines = accepted_lines(raw, f.products, f.stores)
@@ -103,7 +107,10 @@ def sales_incremental_load(spark: SparkSession, source_dir: str, warehouse: Ware
             loaded = wh.read(fact_name).select("line_id").join(ids, "line_id", "left_semi")
             fact = fact.join(loaded, "line_id", "left_anti")
         wh.append(fact_name, fact)
-        wh.append(log_name, order.select("source_file", "file_rank"))
+        wh.append(log_name, order)
+    if not wh.exists(fact_name):
+        return spark.createDataFrame([], transaction_fact(
+            accepted_lines(f.pos_lines, f.products, f.stores), dim_product, dim_store).schema)
     return wh.read(fact_name).select(*FACT_COLUMNS)
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimstar.functions import clean_code, date_key, month_key, sum_cents, title_words, utc_date, week_key
+from dimstar.functions import clean_code, month_key, sum_cents, title_words, utc_date, week_key
+from dimstar.operators.measures import rates_in_force
+from dimstar.operators.quality import grain_violations
 from dimstar.operators.star import Star, cube, hierarchy_rollup, star_query
 from dimstar.plans.cleansing import accepted_lines
 from dimstar.session import ensure_utc
@@ -135,7 +137,6 @@ def top_products_per_store(spark: SparkSession, source_dir: str, top: int = 5) -
 
 def sales_grain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """(sale date, store, product) values held by two or more accepted lines."""
-    from dimstar.operators.quality import grain_violations
     _, lines = _accepted(spark, source_dir)
     return grain_violations(lines.withColumn("sale_date", utc_date("sold_at")),
                             ["sale_date", "store_code", "product_code"], distinct_on="line_id")
@@ -178,7 +179,6 @@ def basket_value_quantiles_approx(spark: SparkSession, source_dir: str, accuracy
 def sales_multi_currency(spark: SparkSession, source_dir: str, home: str = "ALD") -> DataFrame:
     """Store revenue per month in local currency and in ``home`` currency at the
     rate in force on each sale date (latest rate on or before it)."""
-    from dimstar.operators.measures import rates_in_force
     star = sales_star(spark, source_dir)
     f = Feeds(spark, source_dir)
     d = utc_date("sold_at")

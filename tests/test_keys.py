@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -9,8 +10,6 @@ from pyspark.sql import functions as F
 
 from dimstar.operators.keys import assign_keys, resolve_keys
 
-import pytest
-
 
 def _expected(df, cols):
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in cols])

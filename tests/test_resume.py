@@ -45,3 +45,14 @@ def test_replayed_order_batch_changes_nothing(spark, data_dir):
     orders.merge_event_batch(wh, events.limit(500))
     after = _rows(orders.publish_snapshot(wh, spark.read.parquet(os.path.join(src, "order_headers.parquet"))))
     assert after == before
+
+
+def test_type1_upsert_is_idempotent(spark, data_dir):
+    from dimstar.plans import customers
+    src = os.path.join(data_dir, "odd")
+    wh = Warehouse(spark)
+    first = _rows(customers.customer_scd_type1(spark, src, wh))
+    second = _rows(customers.customer_scd_type1(spark, src, wh))
+    assert first == second
+    history = [r["operation"] for r in wh.history("dim_customer").collect()]
+    assert history == ["CREATE OR REPLACE", "MERGE"]
