@@ -11,8 +11,14 @@ def _order_cols(order_by: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def _range_bounds(df: DataFrame, cols: list[Column], buckets: int, seed: int = 17) -> list:
-    """Up to ``buckets - 1`` ascending sample values of the key, as bucket bounds."""
+def range_bounds(df: DataFrame, cols: list[Column], buckets: int | None = None, seed: int = 17) -> list:
+    """Up to ``buckets - 1`` ascending sample values of the key, as range bounds.
+
+    Bounds only balance the ranges; any bounds give correct results. One
+    count and one sample of ``cols``: compute them once and pass them to every
+    operator that ranges the same key.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = df.count()
     if total == 0 or buckets <= 1:
         return []
@@ -24,22 +30,23 @@ def _range_bounds(df: DataFrame, cols: list[Column], buckets: int, seed: int = 1
     return bounds[: buckets - 1]
 
 
-def range_bucket(df: DataFrame, cols: list[Column], buckets: int | None = None) -> Column:
+def range_bucket(df: DataFrame, cols: list[Column], buckets: int | None = None,
+                 bounds: list | None = None) -> Column:
     """Index of the sampled value range holding each row's ``cols`` (ascending,
     NULLs first). Ranges hold similar row counts however skewed any single
-    column is, and a row's range depends only on its own values."""
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    column is, and a row's range depends only on its own values. ``bounds``
+    (from ``range_bounds`` over the same kind of key) skips the sampling."""
     fields = df.select(*cols).schema.fields
     key_value = F.struct(*cols)
     bucket = F.lit(0)
-    for b in _range_bounds(df, cols, n):
+    for b in (bounds if bounds is not None else range_bounds(df, cols, buckets)):
         literal = F.struct(*[F.lit(b[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
         bucket = bucket + (key_value >= literal).cast("int")
     return bucket
 
 
 def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: int = 0,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, bounds: list | None = None) -> DataFrame:
     """Add ``key`` = ``start`` + 1-based position of each row in ascending ``order_by``
     (NULLs first).
 
@@ -54,7 +61,7 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: in
     renumbering it.
     """
     cols = _order_cols(order_by)
-    ranged = df.withColumn("_bucket", range_bucket(df, cols, partitions))
+    ranged = df.withColumn("_bucket", range_bucket(df, cols, partitions, bounds))
     offsets = (ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),

@@ -10,7 +10,7 @@ from dimstar.operators.keys import range_bucket
 
 
 def shift_within(df: DataFrame, key: str, order: list[str], columns: list[str], offset: int = -1,
-                 prefix: str | None = None, buckets: int | None = None) -> DataFrame:
+                 prefix: str | None = None, buckets: int | None = None, bounds: list | None = None) -> DataFrame:
     """Add ``<prefix><c>``: the value of ``c`` on the previous (``offset=-1``) or
     next (``offset=1``) row of the same ``key`` in ``order``; NULL at the ends.
 
@@ -25,7 +25,7 @@ def shift_within(df: DataFrame, key: str, order: list[str], columns: list[str],
         raise ValueError("offset must be -1 or 1")
     prefix = prefix or ("_prev_" if offset < 0 else "_next_")
     sort = [F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    ranged = df.withColumn("_rb", range_bucket(df, [F.col(key), *[F.col(c) for c in order]], buckets))
+    ranged = df.withColumn("_rb", range_bucket(df, [F.col(key), *[F.col(c) for c in order]], buckets, bounds))
     payload = F.struct(F.col(key).alias("k"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
     w = Window.partitionBy("_rb").orderBy(*sort)
     neighbour = (F.lag if offset < 0 else F.lead)(payload).over(w)

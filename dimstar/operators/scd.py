@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstar.operators.changes import any_of, null_safe_differs
-from dimstar.operators.keys import assign_keys
+from dimstar.operators.keys import assign_keys, range_bounds
 from dimstar.operators.ordering import shift_within
 
 
@@ -53,20 +53,23 @@ def scd2_versions(changes: DataFrame, key: str, order: list[str], op: str, track
     ts = order[0]
     # Neighbours come from a range-balanced shift, not a window per member,
     # so a member with a very long change history is spread over many tasks.
-    prev = shift_within(changes, key, order, [op, *tracked], -1, "_p_")
+    # One sample of (member, time) bounds every ranged step below.
+    bounds = range_bounds(changes, [F.col(key), F.col(ts)])
+    widen = [(*b, None) for b in bounds]
+    prev = shift_within(changes, key, order, [op, *tracked], -1, "_p_", bounds=[b[:1 + len(order)] for b in widen])
     differs = any_of([null_safe_differs(F.col(c), F.col(f"_p_{c}")) for c in tracked])
     is_upsert = F.col(op) != delete_value
     prev_op = F.col(f"_p_{op}")
     starts = (prev_op.isNull() | (prev_op == delete_value) | differs)
     marked = prev.withColumn("_start", is_upsert & starts).withColumn("_delete", ~is_upsert)
-    bounds = marked.filter(F.col("_start") | F.col("_delete")).select(key, *order, "_start", *tracked)
-    versions = (shift_within(bounds, key, order, [ts], 1, "_n_")
+    edges = marked.filter(F.col("_start") | F.col("_delete")).select(key, *order, "_start", *tracked)
+    versions = (shift_within(edges, key, order, [ts], 1, "_n_", bounds=[b[:1 + len(order)] for b in widen])
                 .withColumn("valid_to", F.col(f"_n_{ts}"))
                 .filter(F.col("_start"))
                 .select(key, *tracked, F.col(ts).alias("valid_from"), "valid_to",
                         F.col("valid_to").isNull().alias("is_current")))
     if surrogate:
-        versions = assign_keys(versions, surrogate, [key, "valid_from"])
+        versions = assign_keys(versions, surrogate, [key, "valid_from"], bounds=bounds)
         versions = versions.select(surrogate, *[c for c in versions.columns if c != surrogate])
     return versions
 

@@ -30,3 +30,23 @@ def test_running_totals_match_window(spark):
     got = running_totals_within(df.withColumn("one", F.lit(1)), "k", ["t"], {"s": "v", "n": "one"}, buckets=7)
     assert sorted(tuple(r) for r in got.select("k", "t", "s", "n").collect()) == \
         sorted(tuple(r) for r in want.collect())
+
+
+def test_sessions_balanced_match_single_pass(spark):
+    import datetime as dt
+
+    from dimstar.operators.sessions import gap_window, sessionize
+    # One very active user (made up) with gaps around the thirty-minute limit, plus others.
+    base = dt.datetime(2024, 1, 1)
+    steps = [1, 29, 30, 31, 5, 45, 30, 2] * 40
+    rows, t = [], base
+    for i, s in enumerate(steps):
+        t += dt.timedelta(minutes=s)
+        rows.append((1, t, float(i % 3)))
+    rows += [(u, base + dt.timedelta(minutes=7 * k * u), 1.0) for u in range(2, 6) for k in range(30)]
+    df = spark.createDataFrame(rows, "u long, ts timestamp, v double")
+    measures = {"n": (F.count(F.lit(1)), "sum"), "total": (F.sum("v"), "sum")}
+    got = sessionize(df, "u", "ts", 30, measures, buckets=6)
+    want = (df.groupBy("u", F.session_window("ts", gap_window(30)))
+            .agg(F.min("ts").alias("s"), F.max("ts").alias("e"), F.count(F.lit(1)).alias("n"), F.sum("v").alias("t")))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.drop("session_window").collect())
