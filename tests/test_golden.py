@@ -66,24 +66,24 @@ def test_balance_point_in_time_and_overstatement(spark):
     assert over == {"Espresso Beans 1kg": (383, 183), "Oat Milk 1L": (182, 137)}
 
 
-def test_pipeline_merges(spark):
-    pipeline = spark.createDataFrame(
+def test_accumulating_snapshot_merges(spark):
+    orders = spark.createDataFrame(
         [("ORD-001", 20260617, None, None, None, None, "ordered"),
          ("ORD-002", 20260617, None, None, None, None, "ordered")],
         "order_id string, date_ordered_key int, date_paid_key int, date_shipped_key int, "
         "days_to_payment int, days_to_ship int, status string")
     paid = spark.createDataFrame([("ORD-001", 20260618, 1)], "order_id string, key int, lag int")
-    pipeline = merge(pipeline, paid, ["order_id"], [When(
+    orders = merge(orders, paid, ["order_id"], [When(
         {"date_paid_key": F.col("src_key"), "days_to_payment": F.col("src_lag"), "status": F.lit("paid")})])
     second = spark.createDataFrame([("ORD-001", "shipped", 20260620, 3), ("ORD-002", "paid", 20260619, 2)],
                                    "order_id string, milestone string, key int, lag int")
-    pipeline = merge(pipeline, second, ["order_id"], [
+    orders = merge(orders, second, ["order_id"], [
         When({"date_shipped_key": F.col("src_key"), "days_to_ship": F.col("src_lag"), "status": F.lit("shipped")},
              F.col("src_milestone") == "shipped"),
         When({"date_paid_key": F.col("src_key"), "days_to_payment": F.col("src_lag"), "status": F.lit("paid")},
              F.col("src_milestone") == "paid"),
     ])
-    got = sorted(tuple(r) for r in pipeline.collect())
+    got = sorted(tuple(r) for r in orders.collect())
     assert got == [("ORD-001", 20260617, 20260618, 20260620, 1, 3, "shipped"),
                    ("ORD-002", 20260617, 20260619, None, 2, None, "paid")]
 
