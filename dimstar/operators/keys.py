@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from dimstar.functions.codes import clean_code
 
+MIN_ROWS_PER_RANGE = 50_000
+
+
 def _order_cols(order_by: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
@@ -18,8 +21,12 @@ def range_bounds(df: DataFrame, cols: list[Column], buckets: int | None = None,
     count and one sample of ``cols``: compute them once and pass them to every
     operator that ranges the same key.
     """
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = df.count()
+    if not buckets:
+        # By default, one range per shuffle partition but no more than the data
+        # warrants: small inputs need no splitting. An explicit count is kept.
+        buckets = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                      -(-total // MIN_ROWS_PER_RANGE))
     if total == 0 or buckets <= 1:
         return []
     fraction = min(1.0, 64.0 * buckets / total)
