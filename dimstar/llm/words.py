@@ -151,6 +151,11 @@ def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarr
     return mix(keys)
 
 
+def run_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A key for each of these byte runs, which are in order and don't overlap."""
+    return _keys(data, start, end, _VALUES[False])
+
+
 def run_keys(keys: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """A key for every run of ``length`` neighbouring keys, in order; across texts too."""
     if len(keys) < length:
