@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstar.llm.units import encode_all, gather, split_units
+from dimstar.llm.byte_bpe import ByteBPE
+from dimstar.llm.units import UnitMemory, gather, split_units
 from dimstar.llm.words import slices
 
 SLICE_BYTES = 8 << 20
@@ -26,6 +28,12 @@ _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+@lru_cache(1)
+def _memory(tokenizer: bytes) -> UnitMemory:
+    """One memory per Python worker, so that later tasks know the words of earlier ones."""
+    return UnitMemory(ByteBPE(tokenizer).encode_units)
+
+
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
     """Cuts, out of sorted ``places``, with the least padding plus penalties.
 
@@ -66,15 +74,17 @@ def _short_tail(start: int, end: int, size: int) -> list[int]:
     return cuts
 
 
-def _pack(texts: pa.Array, encode, end_id: int, size: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _pack(texts: pa.Array, memory: UnitMemory, end_id: int, size: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Token ids of a run of documents, and the pieces into which sequences cut them."""
     units = split_units(texts, after_too=True)
-    distinct, leads, index = units.distinct()
-    ids, bounds = encode_all(encode, [text if lead else " " + text for text, lead in zip(distinct, leads.tolist(), strict=True)])
-    unit_ends = np.cumsum(np.diff(bounds)[index])
+    entries = memory.find(units)
+    unit_ends = np.cumsum(memory.bounds[entries + 1] - memory.bounds[entries])
     doc_lengths = np.diff(np.concatenate([[0], unit_ends])[units.bounds]) + 1
     doc_ends = np.cumsum(doc_lengths)
-    tokens = np.insert(gather(ids, bounds, index), doc_ends - np.arange(1, len(doc_ends) + 1), end_id)
+    tokens = np.full(doc_ends[-1], end_id, np.uint32)
+    inside = np.ones(len(tokens), bool)
+    inside[doc_ends - 1] = False
+    tokens[inside] = gather(memory.numbers, memory.bounds, entries)
 
     sentence = _SENTENCE_END[units.data[np.maximum(units.end - 1, 0)]] & (units.end > units.start) if len(units.data) else np.zeros(len(units.end), bool)
     sentence_ends = (unit_ends + np.repeat(np.arange(len(doc_ends)), np.diff(units.bounds)))[sentence]
@@ -114,15 +124,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, size: int
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_buffer(model.value)
-        encode = lambda texts: [found.ids for found in library.encode_batch_fast(texts, add_special_tokens=False)]
+        memory = _memory(model.value)
         following = TaskContext.get().partitionId() << 33
         for batch in batches:
             for at, texts in slices(batch["text"], SLICE_BYTES):
-                tokens, pieces = _pack(texts, encode, end_id, size)
+                tokens, pieces = _pack(texts, memory, end_id, size)
                 bounds = np.append(pieces["from"], pieces["to"][-1:]) * 4
                 ids = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(tokens.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(

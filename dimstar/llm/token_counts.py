@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstar.llm.units import split_units
+from dimstar.llm.units import UnitMemory, split_units
 from dimstar.llm.words import slices
 
 SLICE_BYTES = 8 << 20
@@ -31,25 +32,35 @@ class PieceCounter:
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         if any("▁" in piece.lstrip("▁") for piece in pieces):
             raise ValueError("this model has pieces that span several words")
+        self.memory = UnitMemory(self._sizes)
+
+    def _sizes(self, pretokens: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.zeros(len(pretokens), np.uint32)
+        for at in range(0, len(pretokens), 20_000):
+            found = self.model.encode([text.decode() for text in pretokens[at : at + 20_000]], num_threads=1)
+            sizes[at : at + len(found)] = np.fromiter(map(len, found), np.uint32, len(found))
+        # The library marks the start of every text but an empty one; a last space in a text has its mark.
+        sizes[(sizes == 0) & ~leads] = 1
+        return sizes, np.arange(len(pretokens) + 1)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         units = split_units(texts, after_too=False)
-        pretokens, leads, index = units.distinct()
-        sizes = np.empty(len(pretokens), np.int64)
-        for at in range(0, len(pretokens), 20_000):
-            found = self.model.encode(pretokens[at : at + 20_000], num_threads=1)
-            sizes[at : at + len(found)] = np.fromiter(map(len, found), np.int64, len(found))
-        # A text's last space stands alone; encoding an empty text gives no mark.
-        sizes[[i for i, text in enumerate(pretokens) if not text and not leads[i]]] = 1
-        sums = np.concatenate([[0], np.cumsum(sizes[index])])
+        sizes = self.memory.find(units)
+        sums = np.concatenate([[0], np.cumsum(self.memory.numbers[sizes], dtype=np.int64)])
         return sums[units.bounds[1:]] - sums[units.bounds[:-1]]
 
 
+@lru_cache(1)
+def _counter(model: bytes) -> PieceCounter:
+    """One counter per Python worker, so that later tasks know the pre-tokens of earlier ones."""
+    return PieceCounter(model)
+
+
 def count_tokens(documents: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``: the tokens of each whole text under the SentencePiece model file ``model``.
 
     No begin, end or other special tokens are counted, and their strings inside a text are plain text.
-    Each distinct pre-token of a batch is split once; a text's count is the sum over its pre-tokens.
+    A Python worker splits each distinct pre-token once; a text's count is the sum over its pre-tokens.
     Nothing is shuffled. Null and empty texts have 0 tokens; a column named n_tokens is replaced.
     """
     documents = documents.drop("n_tokens")
@@ -58,7 +69,7 @@ def count_tokens(documents: DataFrame, model: str, text: str = "text") -> DataFr
     at = documents.columns.index(text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(proto.value)
+        counter = _counter(proto.value)
         for batch in batches:
             counts = [np.zeros(0, np.int64), *(counter.counts(part) for _, part in slices(batch.column(at), SLICE_BYTES))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(counts))], names=[*batch.schema.names, "n_tokens"])

@@ -1,7 +1,7 @@
 """Text cut into units that a tokenizer encodes independently of each other.
 
 Tokenizers split text before they merge symbols, so the ids of a text are those of its units, one
-after another, and each distinct unit of a batch is encoded once.
+after another. Natural text repeats its words, so almost every unit has been encoded before.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import pyarrow as pa
 
 from dimstar.llm.words import mix, run_hash, text_bytes
 
-#: First bytes of the characters beyond ASCII that are white space or stand for a space.
-_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_CONTROL = np.arange(256) < 0x21
+#: Kinds of bytes: white space and controls; first bytes of characters that may be white space beyond ASCII.
+_CONTROL, _WIDE = 1, 2
+_KIND = np.zeros(256, np.uint8)
+_KIND[:0x21] = _CONTROL
+_KIND[[0xC2, 0xE1, 0xE2, 0xE3]] = _WIDE
 
 
 @dataclass
@@ -27,17 +29,15 @@ class Units:
     bounds: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    leads: np.ndarray
-    """Whether each unit begins its text. The space before any other belongs to no unit."""
-
-    def distinct(self) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Each distinct unit once, whether it begins a text, and each unit's index in that list."""
-        key = run_hash(self.data, self.start, self.end)
-        key = np.where(self.leads, mix(key), key)
-        _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
+    key: np.ndarray
+    """Equal for equal units, but units that begin a text differ from others."""
+
+    def texts(self, index: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The units at these indexes, without the space before them, and whether each begins its text."""
+        heads = np.zeros(len(self.start), bool)
+        heads[self.bounds[:-1]] = True
         data = self.data.tobytes()
-        texts = [data[a:b].decode() for a, b in zip(self.start[first].tolist(), self.end[first].tolist(), strict=True)]
-        return texts, self.leads[first], inverse
+        return [data[a:b] for a, b in zip(self.start[index].tolist(), self.end[index].tolist(), strict=True)], heads[index]
 
 
 def split_units(texts: pa.Array, after_too: bool) -> Units:
@@ -47,46 +47,68 @@ def split_units(texts: pa.Array, after_too: bool) -> Units:
     space beyond ASCII, nothing is split, which only makes a unit longer.
     """
     data, offsets = text_bytes(texts)
-    cut = data == 0x20
-    before = ~_CONTROL[data]
-    before[1:] &= ~_WIDE_SPACE[data[:-1]]
-    before[2:] &= ~_WIDE_SPACE[data[:-2]] | (data[1:-1] < 0x80) | (data[2:] < 0x80)
-    cut[1:] &= before[:-1]
-    cut[:1] = False
-    if after_too:
-        cut[:-1] &= ~(_CONTROL | _WIDE_SPACE)[data[1:]]
-        cut[-1:] = False
-        cut[offsets[1:-1] - 1] &= offsets[1:-1] == 0
+    kind, spaces = _KIND[data], np.flatnonzero(data == 0x20)
     heads = offsets[:-1]
-    cut[heads[heads < len(data)]] = False
-    cuts = np.flatnonzero(cut)
-    start = np.concatenate([heads, cuts + 1])
-    leads = np.zeros(len(start), bool)
-    leads[: len(heads)] = True
-    text = np.concatenate([np.arange(len(heads)), np.searchsorted(offsets, cuts, "right") - 1])
-    order = np.lexsort((start, ~leads, text))
-    start, leads, text = start[order], leads[order], text[order]
-    end = np.empty_like(start)
-    end[:-1] = start[1:] - 1
-    end[-1:] = offsets[-1]
-    last = np.append(text[1:] != text[:-1], True)[: len(text)]
-    end[last] = offsets[text[last] + 1]
-    return Units(data, np.searchsorted(text, np.arange(len(offsets))), start, end, leads)
-
-
-def encode_all(encode: Callable[[list[str]], list[list[int]]], texts: list[str], size: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of many texts as one array, and where each text's ids begin in it."""
-    counts, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
-    for at in range(0, len(texts), size):
-        found = encode(texts[at : at + size])
-        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter((x for one in found for x in one), np.uint32, int(counts[-1].sum())))
-    return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+    spaces = spaces[offsets[np.searchsorted(offsets, spaces, "right") - 1] < spaces]
+    back = lambda n: kind[np.maximum(spaces - n, 0)]
+    good = (back(1) & _CONTROL == 0) & (back(2) & _WIDE == 0) & ((back(3) & _WIDE == 0) | (data[np.maximum(spaces - 1, 0)] < 0x80))
+    if after_too:
+        good &= (kind[np.minimum(spaces + 1, len(data) - 1)] == 0) & (offsets[np.searchsorted(offsets, spaces, "right")] > spaces + 1)
+    cuts = spaces[good]
+    place = np.searchsorted(cuts, heads)
+    start = np.insert(cuts + 1, place, heads)
+    end = np.append(np.insert(cuts, place, heads)[1:], offsets[-1])
+    bounds = np.append(place, len(cuts)) + np.arange(len(offsets))
+    key = run_hash(data, start, end)
+    key[bounds[:-1]] = mix(key[bounds[:-1]])
+    return Units(data, bounds, start, end, key)
+
+
+Encode = Callable[[list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray]]
+"""From units, and whether each begins its text, to their numbers as one array and each unit's bounds in it."""
+
+
+class UnitMemory:
+    """Numbers of units already encoded, for as long as a Python worker lives.
+
+    A table with one place per key hash finds most units at once; the others are encoded, once per call.
+    """
+
+    PLACES_BITS = 21
+    MOST_NUMBERS = 8_000_000
+
+    def __init__(self, encode: Encode) -> None:
+        self.encode = encode
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys = np.zeros(1 << self.PLACES_BITS, np.uint64)
+        self.entries = np.zeros(1 << self.PLACES_BITS, np.int32)
+        self.numbers, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def find(self, units: Units) -> np.ndarray:
+        """Entry of each unit: its numbers are numbers[bounds[entry]:bounds[entry + 1]]."""
+        if len(self.numbers) > self.MOST_NUMBERS:
+            self._clear()
+        places = (units.key >> np.uint64(64 - self.PLACES_BITS)).astype(np.int64)
+        entries = self.entries[places]
+        missing = np.flatnonzero(self.keys[places] != units.key)
+        if len(missing):
+            keys, first, inverse = np.unique(units.key[missing], return_index=True, return_inverse=True)
+            numbers, bounds = self.encode(*units.texts(missing[first]))
+            new = len(self.bounds) - 1 + np.arange(len(keys), dtype=np.int32)
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
+            self.numbers = np.concatenate([self.numbers, numbers])
+            entries[missing] = new[inverse]
+            at = places[missing[first]]
+            self.keys[at], self.entries[at] = keys, new
+        return entries
 
 
 def gather(values: np.ndarray, bounds: np.ndarray, index: np.ndarray) -> np.ndarray:
     """The runs of ``values`` between neighbouring bounds that ``index`` names, one after another."""
-    length = (bounds[1:] - bounds[:-1])[index]
+    low = bounds[index]
+    length = bounds[index + 1] - low
     ends = np.cumsum(length)
     total = int(ends[-1]) if len(ends) else 0
-    return values[np.arange(total) + np.repeat(bounds[:-1][index] - ends + length, length)]
+    return values[np.arange(total) + np.repeat(low - ends + length, length)]
