@@ -10,8 +10,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimstar.llm.packed import pack, unpack
-
 RANGE_BITS = 22
 MERGE_FAN_IN = 256
 _SCHEMA = "bucket int, cells binary"
@@ -23,6 +21,16 @@ def _capped(cells: np.ndarray, most: int) -> np.ndarray:
     return cells[np.append(np.ones(min(most, len(cells)), bool), cells[most:] != cells[:-most])]
 
 
+def _encode(cells: np.ndarray) -> bytes:
+    """Sorted cells of one range: how many lie in each block of 65,536, then their places in it."""
+    return np.bincount(cells >> 16, minlength=1 << RANGE_BITS - 16).astype(np.uint32).tobytes() + cells.astype(np.uint16).tobytes()
+
+
+def _decode(data: bytes) -> np.ndarray:
+    per_block = np.frombuffer(data, np.uint32, 1 << RANGE_BITS - 16)
+    return np.repeat(np.arange(len(per_block), dtype=np.uint32) << 16, per_block) + np.frombuffer(data, np.uint16, offset=per_block.nbytes)
+
+
 def frequent_keys(
     frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int = 2, bits: int = 28
 ) -> Broadcast:
@@ -40,21 +48,22 @@ def frequent_keys(
         for batch in batches:
             parts = [(keys >> np.uint64(64 - bits)).astype(np.uint32) for keys in keys_of(batch)]
             cells = _capped(np.concatenate([np.zeros(0, np.uint32), *parts]), least)
-            if len(cells):
-                yield pack((cells >> inner).astype(np.int32), {"cells": cells & np.uint32((1 << inner) - 1)})
+            ranges = cells >> inner
+            first = np.flatnonzero(np.diff(ranges.astype(np.int64), prepend=-1))
+            parts = np.split(cells & np.uint32((1 << inner) - 1), first[1:])[: len(first)]
+            yield pa.RecordBatch.from_arrays([pa.array(ranges[first], pa.int32()), pa.array(map(_encode, parts), pa.binary())], names=["bucket", "cells"])
 
     def counts(table: pa.Table) -> np.ndarray:
         total = np.zeros(1 << inner, np.uint16)
-        for column in table["cells"].chunks:
-            for i in range(len(column)):
-                part = np.bincount(unpack(column.slice(i, 1), np.uint32), minlength=1 << inner)
-                np.minimum(total + part, least, out=total, casting="unsafe")
+        for sketch in table["cells"]:
+            part = np.bincount(_decode(sketch.as_py()), minlength=1 << inner)
+            np.minimum(total + part, least, out=total, casting="unsafe")
         return total
 
     def merge(table: pa.Table) -> pa.Table:
         total = counts(table)
         cells = np.repeat(np.arange(len(total), dtype=np.uint32), total)
-        return pa.table({"bucket": table["bucket"][:1], "cells": pa.array([cells.tobytes()], pa.binary())})
+        return pa.table({"bucket": table["bucket"][:1], "cells": pa.array([_encode(cells)], pa.binary())})
 
     def finish(table: pa.Table) -> pa.Table:
         bitmap = np.packbits(counts(table) >= least, bitorder="little")
