@@ -34,15 +34,21 @@ def _decode(data: bytes) -> np.ndarray:
 def frequent_keys(
     frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int = 2, bits: int = 28
 ) -> Broadcast:
-    """Bitmap of the sketch cells whose keys occur ``least`` times or more, for ``maybe_frequent``.
+    """Bitmap of the sketch cells whose keys occur ``least`` times or more, for ``maybe_frequent``."""
+    return frame.sparkSession.sparkContext.broadcast(sketch_levels(frame, keys_of, (least,), bits)[0])
+
+
+def sketch_levels(
+    frame: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], levels: tuple[int, ...], bits: int = 28
+) -> np.ndarray:
+    """A bitmap for each of these rising counts, of the sketch cells whose keys reach it.
 
     A key shares its cell with others, so its count is never underestimated: no frequent key is
     missed, and a few rare ones pass. The sketch has 2**bits cells, whatever the corpus: the bitmap
     that is broadcast takes 2**bits / 8 bytes (32 MB by default). A corpus with many more keys than
     cells lets more rare keys pass, which costs time in the exact step after it but changes no result.
     """
-    spark = frame.sparkSession
-    inner = min(RANGE_BITS, bits)
+    least, inner = levels[-1], min(RANGE_BITS, bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,16 +72,17 @@ def frequent_keys(
         return pa.table({"bucket": table["bucket"][:1], "cells": pa.array([_encode(cells)], pa.binary())})
 
     def finish(table: pa.Table) -> pa.Table:
-        bitmap = np.packbits(counts(table) >= least, bitorder="little")
+        total = counts(table)
+        bitmap = np.packbits(np.stack([total >= level for level in levels]), axis=1, bitorder="little")
         return pa.table({"bucket": table["bucket"][:1], "cells": pa.array([bitmap.tobytes()], pa.binary())})
 
     sketches = frame.mapInArrow(build, _SCHEMA).withColumn("part", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
     merged = sketches.groupBy("bucket", "part").applyInArrow(merge, _SCHEMA)
-    bitmap = np.zeros(1 << bits >> 3, np.uint8)
+    bitmaps = np.zeros((len(levels), 1 << bits >> 3), np.uint8)
     step = 1 << inner >> 3
     for row in merged.groupBy("bucket").applyInArrow(finish, _SCHEMA).collect():
-        bitmap[row.bucket * step : (row.bucket + 1) * step] = np.frombuffer(row.cells, np.uint8)
-    return spark.sparkContext.broadcast(bitmap)
+        bitmaps[:, row.bucket * step : (row.bucket + 1) * step] = np.frombuffer(row.cells, np.uint8).reshape(len(levels), -1)
+    return bitmaps
 
 
 def maybe_frequent(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
