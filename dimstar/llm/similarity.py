@@ -19,7 +19,8 @@ SHINGLE_WORDS = 5
 COMMON = 50
 """Shingles that may occur this often come last among a document's pivots."""
 PROFILE = 64
-FIRST_PIVOTS, NEXT_PIVOTS = 1, 16
+MORE_PIVOTS = 63
+"""Pivots of the second round in a region; each later round takes eight times as many."""
 
 
 class _Sets:
@@ -117,8 +118,11 @@ def _pairs(regions: DataFrame, first: int, count: int) -> DataFrame:
         sizes = np.diff(np.append(opens, len(region)))
         start, place = np.repeat(opens, sizes), np.arange(len(region)) - np.repeat(opens, sizes)
         found = [np.zeros((0, 2), np.int64)]
+        other = np.arange(len(region))
         for pivot in range(first, first + count):
-            other = np.flatnonzero(place > pivot)
+            other = other[place[other] > pivot]
+            if not len(other):
+                break
             own = start[other] + pivot
             small, large = np.minimum(size[own], size[other]), np.maximum(size[own], size[other])
             met = (label[own] != label[other]) & (5 * small >= 4 * large)
@@ -181,7 +185,7 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     nodes = described.select("node", "profile").dropDuplicates(["node"])
 
     links, labels = empty, empty.toDF("node", "label")
-    first, count = 0, FIRST_PIVOTS
+    first, count = 0, 1
     while True:
         known = regions.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         mixed = known.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
@@ -190,10 +194,11 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
             break
         pairs = _pairs(known.join(open_regions, "region", "left_semi") if first else known, first, count)
         close = stored(_beside(pairs, nodes, "profile").mapInArrow(_may_link, "a long, b long"))
-        found = _beside(close, sets, "shingles").mapInArrow(_linked, "a long, b long")
-        links = stored(links.unionAll(found))
-        labels = connected_components(links)
-        first, count = first + count, NEXT_PIVOTS
+        found = stored(_beside(close, sets, "shingles").mapInArrow(_linked, "a long, b long"))
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            labels = connected_components(links)
+        first, count = first + count, 8 * count if first else MORE_PIVOTS
     grouped = described.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
     grouped = grouped.withColumn("label", F.coalesce("label", "node"))
     smallest = grouped.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")

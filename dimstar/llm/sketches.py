@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 RANGE_BITS = 22
 MERGE_FAN_IN = 256
+MOST_HELD = 1 << 22
+"""Cells that a task holds at once, about."""
 _SCHEMA = "bucket int, cells binary"
 
 
@@ -51,9 +53,19 @@ def sketch_levels(
     least, inner = levels[-1], min(RANGE_BITS, bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            parts = [(keys >> np.uint64(64 - bits)).astype(np.uint32) for keys in keys_of(batch)]
-            cells = _capped(np.concatenate([np.zeros(0, np.uint32), *parts]), least)
+            for keys in keys_of(batch):
+                parts.append((keys >> np.uint64(64 - bits)).astype(np.uint32))
+                held += len(keys)
+            if held > MOST_HELD:
+                yield from sketch(parts)
+                parts, held = [], 0
+        yield from sketch(parts)
+
+    def sketch(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        cells = _capped(np.concatenate([np.zeros(0, np.uint32), *parts]), least)
+        if len(cells):
             ranges = cells >> inner
             first = np.flatnonzero(np.diff(ranges.astype(np.int64), prepend=-1))
             parts = np.split(cells & np.uint32((1 << inner) - 1), first[1:])[: len(first)]
@@ -61,9 +73,13 @@ def sketch_levels(
 
     def counts(table: pa.Table) -> np.ndarray:
         total = np.zeros(1 << inner, np.uint16)
-        for sketch in table["cells"]:
-            part = np.bincount(_decode(sketch.as_py()), minlength=1 << inner)
-            np.minimum(total + part, least, out=total, casting="unsafe")
+        parts, held = [], 0
+        for i, one in enumerate(table["cells"], 1):
+            parts.append(_decode(one.as_py()))
+            held += len(parts[-1])
+            if held > MOST_HELD or i == len(table):
+                np.minimum(total + np.bincount(np.concatenate(parts), minlength=1 << inner), least, out=total, casting="unsafe")
+                parts, held = [], 0
         return total
 
     def merge(table: pa.Table) -> pa.Table:
