@@ -151,9 +151,9 @@ def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarr
     return mix(keys)
 
 
-def run_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def run_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A key for each of these byte runs, which are in order and don't overlap."""
-    return _keys(data, start, end, _VALUES[False])
+    return _keys(data, start, end, _VALUES[lower])
 
 
 def run_keys(keys: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
