@@ -20,10 +20,10 @@ MIN_PAIR_COUNT = 5
 """Pairs seen less often are left to the backoff."""
 DISCOUNTED = 5
 """Good-Turing discounts apply to so many of the lowest counts of each order."""
-HEAVY_ENTRIES = 1 << 20
+HEAVY_ENTRIES = 1 << 19
 """Words, and pairs, that each task holds in memory: the most frequent ones. The others are joined."""
 START, END = np.uint64(1), np.uint64(2)
-_TABLE_BITS = 22
+_TABLE_BITS = 21
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,7 +227,7 @@ def score_documents(documents: DataFrame, model: BackoffModel) -> DataFrame:
         heavy[is_pair] = [table[name].to_numpy() for name in ("key", "n", "value")]
         heavy[is_pair] = _Heavy(heavy[is_pair][0].view(np.uint64), *heavy[is_pair][1:])
     shared = spark.sparkContext.broadcast((heavy[False], heavy[True]))
-    in_table = frequent_keys(model.entries.where("is_pair").select("key"), lambda batch: iter([batch["key"].to_numpy().view(np.uint64)]), least=1, bits=27)
+    in_table = frequent_keys(model.entries.where("is_pair").select("key"), lambda batch: iter([batch["key"].to_numpy().view(np.uint64)]), least=1, bits=26)
     scale, unknown, start = np.log10(model.train_tokens + model.vocabulary + 1), model.unknown, model.start
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
