@@ -18,11 +18,15 @@ from dimstar.llm.words import mix, run_keys, slices, split_words
 SHINGLE_WORDS = 5
 COMMON = 50
 """Shingles that may occur this often come last among a document's pivots."""
-PROFILE = 64
+PROFILE = 128
 MORE_PIVOTS = 63
 """Pivots of the second round in a region; each later round takes eight times as many."""
 
 
+#: Bits of a shingle's key. The other 16 hold its text's number while a slice of texts is sorted.
+_KEY_BITS = np.uint64(48)
+
+
 class _Sets:
     """Distinct shingles of each text, sorted by key. A text of fewer words has one shingle, all of it."""
 
@@ -35,10 +39,9 @@ class _Sets:
         short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
         whole = [run_keys(words.key[words.bounds[i] : words.bounds[i + 1]], int(counts[i]), seed=9)[0] for i in short.tolist()]
         text, key = np.append(text, short), np.append(key, np.array(whole, np.uint64))
-        order = np.lexsort((key, text))
-        text, key = text[order], key[order]
-        new = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[: len(key)]
-        self.text, self.key = text[new], key[new]
+        both = np.sort((text.astype(np.uint64) << _KEY_BITS) + (key >> np.uint64(16)))
+        both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+        self.text, self.key = (both >> _KEY_BITS).astype(np.int64), both << np.uint64(16)
         self.bounds = np.searchsorted(self.text, np.arange(len(texts) + 1))
         self.size = np.diff(self.bounds)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(self.key, 21), dtype=np.uint64)])
@@ -48,7 +51,7 @@ class _Sets:
 
 def _profiles(sets: _Sets) -> np.ndarray:
     """Shingles of each text by the last bits of their keys."""
-    cell = sets.text * PROFILE + (sets.key & np.uint64(PROFILE - 1)).astype(np.int64)
+    cell = sets.text * PROFILE + (sets.key >> np.uint64(16) & np.uint64(PROFILE - 1)).astype(np.int64)
     return np.bincount(cell, minlength=len(sets.size) * PROFILE).reshape(-1, PROFILE).astype(np.uint32)
 
 
@@ -74,12 +77,14 @@ def _regions(documents: DataFrame, sketch_bits: int) -> DataFrame:
         found = []
         for _, texts in slices(batch["text"]):
             sets = _Sets(texts)
-            order = np.lexsort((sets.key, maybe_frequent(common, sets.key), sets.text))
-            rank = np.arange(len(order)) - sets.bounds[sets.text]
+            # In front of the key, a bit puts common shingles last in their text; behind it, one marks repeated ones.
+            late, again = (maybe_frequent(level, sets.key).astype(np.uint64) for level in (common, twice))
+            order = late << np.uint64(47) | sets.key >> np.uint64(18) << np.uint64(1) | again
+            both = np.sort((sets.text.astype(np.uint64) << _KEY_BITS) + order)
             window = (sets.size - -(-4 * sets.size // 5))[sets.text]
-            key, text = sets.key[order], sets.text
-            near = (rank <= window) & maybe_frequent(twice, key)
-            found.append((key[near], sets.node[text[near]], sets.size[text[near]]))
+            near = (np.arange(len(both)) - sets.bounds[sets.text] <= window) & (both & np.uint64(1) == 1)
+            key, text = mix(both[near] & np.uint64((1 << 48) - 1)), sets.text[near]
+            found.append((key, sets.node[text], sets.size[text]))
         if found:
             region, node, size = _distinct(*map(np.concatenate, zip(*found, strict=True)))
             yield bucket_of(region, buckets), {"region": region, "node": node, "size": size}
@@ -168,7 +173,7 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     replicating a set to the pivots in its first fifth, rarest first, brings every such pair together in
     some region. Inside a region, sets themselves become pivots, one after another: what is linked to a
     pivot is one group and needs no more comparisons, the rest meets the next pivots, until only one group
-    is left. Before two sets are compared exactly, the distances to 64 fixed parts of all shingles, by the
+    is left. Before two sets are compared exactly, the distances to 128 fixed parts of all shingles, by the
     triangle inequality, exclude most pairs.
 
     Returns doc_id, n_shingles (size of the set) and component_id: the smallest doc_id that links lead to,
@@ -181,7 +186,6 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     documents = documents.where("doc_id is not null")
     regions = stored(_regions(documents, sketch_bits))
     empty = documents.sparkSession.createDataFrame([], "a long, b long")
-    sets = _sets_of(documents, regions)
     nodes = described.select("node", "profile").dropDuplicates(["node"])
 
     links, labels = empty, empty.toDF("node", "label")
@@ -194,7 +198,7 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
             break
         pairs = _pairs(known.join(open_regions, "region", "left_semi") if first else known, first, count)
         close = stored(_beside(pairs, nodes, "profile").mapInArrow(_may_link, "a long, b long"))
-        found = stored(_beside(close, sets, "shingles").mapInArrow(_linked, "a long, b long"))
+        found = stored(_beside(close, _sets_of(documents, close), "shingles").mapInArrow(_linked, "a long, b long")) if not close.isEmpty() else close
         if not found.isEmpty():
             links = links.unionAll(found)
             labels = connected_components(links)
@@ -206,9 +210,10 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     return grouped.join(smallest, "label", "left").select("doc_id", "n_shingles", F.coalesce(found, "doc_id").alias("component_id"))
 
 
-def _sets_of(documents: DataFrame, regions: DataFrame) -> DataFrame:
-    """(node, shingles) of the nodes that share a region, shingles as packed 64-bit keys."""
-    wanted = frequent_keys(regions.select("node"), lambda batch: iter([mix(batch["node"].to_numpy().view(np.uint64))]), least=1, bits=26)
+def _sets_of(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, shingles) of the nodes in these pairs, shingles as packed keys."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    wanted = frequent_keys(nodes, lambda batch: iter([mix(batch["node"].to_numpy().view(np.uint64))]), least=1, bits=26)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

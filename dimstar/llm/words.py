@@ -106,13 +106,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
-    """The texts in runs of about ``size`` bytes, each with the index of its first text."""
+    """The texts in runs of about ``size`` bytes and up to 65,536 texts, each with the index of its first text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     _, offsets = text_bytes(texts)
     at = 0
     while at < len(texts):
         stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        stop = min(stop, at + (1 << 16))
         yield at, texts.slice(at, stop - at)
         at = stop
 
