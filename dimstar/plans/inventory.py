@@ -4,6 +4,9 @@ rollups, and restatement of weeks changed by late movements."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,21 +147,20 @@ def inventory_late_restatement(spark: SparkSession, source_dir: str, warehouse:
     on_time = moves.filter(F.col("loaded_at") < week_end)
     before, after = snapshot(on_time), snapshot(moves)
     measures = ["quantity_on_hand", "quantity_sold_wtd", "quantity_received_wtd"]
-    b = before.select("week_key", *PAIR, *[F.col(m).alias(f"_b_{m}") for m in measures], F.lit(True).alias("_in_b"))
-    a = after.select("week_key", *PAIR, *[F.col(m).alias(f"_a_{m}") for m in measures])
+    restated_too = [*measures, "quantity_on_order"]
+    b = before.select("week_key", *PAIR, *[F.col(m).alias(f"_b_{m}") for m in restated_too], F.lit(True).alias("_in_b"))
+    a = after.select("week_key", *PAIR, *[F.col(m).alias(f"_a_{m}") for m in restated_too])
     j = b.join(a, ["week_key", *PAIR], "full_outer")
-    differs = None
-    for m in measures:
-        d = ~F.col(f"_b_{m}").eqNullSafe(F.col(f"_a_{m}"))
-        differs = d if differs is None else differs | d
-    changes = j.filter(differs).select(
+    changed = lambda columns: reduce(or_, (~F.col(f"_b_{m}").eqNullSafe(F.col(f"_a_{m}")) for m in columns))
+    changes = j.filter(changed(measures)).select(
         "week_key", *PAIR,
         F.col("_b_quantity_on_hand").alias("on_hand_before"), F.col("_a_quantity_on_hand").alias("on_hand_after"),
         F.col("_b_quantity_sold_wtd").alias("sold_before"), F.col("_a_quantity_sold_wtd").alias("sold_after"),
         F.col("_b_quantity_received_wtd").alias("received_before"),
         F.col("_a_quantity_received_wtd").alias("received_after"))
     wh.append("fact_inventory_snapshot", before, partition_by=["week_key"])
-    affected = changes.select("week_key").distinct()
+    # A late receipt also changes what the week before it had on order.
+    affected = j.filter(changed(restated_too)).select("week_key").distinct()
     restated = after.join(F.broadcast(affected), "week_key", "left_semi")
     wh.overwrite_partitions("fact_inventory_snapshot", restated, ["week_key"])
     wh.replace("inventory_restatements", changes)

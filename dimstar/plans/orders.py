@@ -91,8 +91,7 @@ def merge_event_batch(wh: Warehouse, batch_events: DataFrame) -> None:
     spark = wh.spark
     names = TIMES_SCHEMA.names
     has_state = wh.exists(STATE_TABLE)
-    pending = wh.read(PENDING_TABLE, TIMES_SCHEMA) if wh.exists(PENDING_TABLE) \
-        else spark.createDataFrame([], TIMES_SCHEMA)
+    pending = wh.current(PENDING_TABLE, TIMES_SCHEMA)
     incoming = milestone_times(batch_events, "order_id", "milestone", "event_at", MILESTONES)
     incoming = combine_times(incoming, pending, "order_id", MILESTONES)
     if has_state:
@@ -123,7 +122,7 @@ def merge_event_batch(wh: Warehouse, batch_events: DataFrame) -> None:
             wh.overwrite_partitions(STATE_TABLE, merged, ["open_month"], operation="MERGE")
         else:
             wh.replace(STATE_TABLE, merged, partition_by=["open_month"])
-    wh.replace(PENDING_TABLE, held)
+    wh.swap(PENDING_TABLE, held)
 
 
 def publish_snapshot(wh: Warehouse, order_headers: DataFrame) -> DataFrame:
@@ -140,25 +139,25 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse: Wareh
 
     Events are processed in batches by the period (``granularity``) of their
     ``recorded_at``; each batch goes through ``merge_event_batch``. Processed
-    batches are recorded in ``_processed_batches``; rerunning with the same
-    warehouse resumes at the first unprocessed batch, and a batch redone
-    after a stop changes nothing it had already merged. ``max_batches``
-    stops early (to exercise resuming).
+    batches are recorded in ``_processed_batches`` with their event counts;
+    rerunning with the same warehouse takes up the batches that are new or have
+    gained events since. A batch merged again changes nothing it had already
+    merged. ``max_batches`` stops early (to exercise resuming).
     """
     ensure_utc(spark)
     wh = warehouse or Warehouse(spark)
     f = Feeds(spark, source_dir)
     events = clean_events(f.order_events).withColumn("_batch", _batch_label(granularity))
-    batches = [r["_batch"] for r in events.select("_batch").distinct().orderBy("_batch").collect()]
-    done = set()
+    counts = events.groupBy("_batch").agg(F.count(F.lit(1)).alias("events")).orderBy("_batch").collect()
+    done = {}
     if wh.exists("_processed_batches"):
-        done = {r["batch"] for r in wh.read("_processed_batches").collect()}
-    todo = [b for b in batches if b not in done]
+        done = {r["batch"]: r["events"] for r in wh.read("_processed_batches").groupBy("batch").agg(F.max("events").alias("events")).collect()}
+    todo = [r for r in counts if done.get(r["_batch"], 0) < r["events"]]
     if max_batches is not None:
         todo = todo[:max_batches]
-    for b in todo:
-        merge_event_batch(wh, events.filter(F.col("_batch") == b).drop("_batch"))
-        wh.append("_processed_batches", spark.createDataFrame([(b,)], "batch string"))
+    for label, n in todo:
+        merge_event_batch(wh, events.filter(F.col("_batch") == label).drop("_batch"))
+        wh.append("_processed_batches", spark.createDataFrame([(label, n)], "batch string, events long"))
     return publish_snapshot(wh, f.order_headers)
 
 

@@ -157,22 +157,33 @@ def refresh_placeholders(dim: DataFrame, master_dim: DataFrame) -> DataFrame:
 def late_arriving_products(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append placeholder members for unknown product codes to ``dim_product``.
 
-    Placeholders carry ``is_inferred`` and NULL attributes; once the master
-    row of a code arrives, ``refresh_placeholders`` overwrites it in place.
+    Placeholders carry ``is_inferred`` and NULL attributes. A run on an existing
+    dimension keeps every key: placeholders whose master row has arrived are
+    filled in place, and new members are numbered after the highest key.
     """
     ensure_utc(spark)
     f = Feeds(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     master = product_dimension(f.products).withColumn("is_inferred", F.lit(False))
-    wh.replace("dim_product", master)
     new = inferred_products(f)
-    wh.replace("inferred_products", new)
-    inferred = wh.read("inferred_products")
-    placeholders = inferred.select(
+    if wh.exists("dim_product"):
+        dim = refresh_placeholders(wh.read("dim_product"), master)
+        highest = dim.agg(F.max("product_key")).first()[0] or 0
+        missing = master.drop("product_key").join(dim.select("product_code"), "product_code", "left_anti")
+        dim = dim.unionByName(assign_keys(missing, "product_key", ["product_code"], start=highest).select(*dim.columns))
+        highest += missing.count()
+        unseen = new.drop("product_key").join(dim.select("product_code"), "product_code", "left_anti")
+        added = assign_keys(unseen, "product_key", ["product_code"], start=highest)
+        keys = dim.select("product_key", "product_code").unionByName(added.select("product_key", "product_code"))
+        new = new.drop("product_key").join(keys, "product_code")
+    else:
+        dim, added = master, new
+    placeholders = added.select(
         "product_key", "product_code",
         *[F.lit(None).cast(master.schema[c].dataType).alias(c) for c in master.columns
           if c not in ("product_key", "product_code", "is_inferred")],
         F.lit(True).alias("is_inferred"))
-    wh.append("dim_product", placeholders.select(*master.columns))
-    wh.write_state("dim_product", refresh_placeholders(wh.read("dim_product"), master))
+    wh.replace("inferred_products", new.select("product_key", "product_code", "first_seen_at", "sources"))
+    wh.write_state("dim_product", dim.unionByName(placeholders.select(*dim.columns)))
+    inferred = wh.read("inferred_products")
     return inferred.select("product_key", "product_code", "first_seen_at", "sources")

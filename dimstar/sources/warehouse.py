@@ -61,7 +61,21 @@ class Warehouse:
         return reader.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        return table in self._known_versions()
+        """Whether the table has data, also where a stop came before its audit row."""
+        if table in self._known_versions():
+            return True
+        try:
+            self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return False
+        return True
+
+    def current(self, table: str, schema: T.StructType) -> DataFrame:
+        """The last content that ``swap`` completed; empty before the first."""
+        version = self._known_versions().get(table)
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/v{version}")
 
     def history(self, table: str | None = None) -> DataFrame:
         """Audit rows, oldest first: one per write, as table versions."""
@@ -84,6 +98,11 @@ class Warehouse:
         """Append rows and leave existing rows alone (no de-duplication)."""
         return self._write(table, df, "append", APPEND, partition_by)
 
+    def swap(self, table: str, df: DataFrame) -> int:
+        """Write new content beside the old; the audit row, written last, makes it ``current``."""
+        version = self._known_versions().get(table, -1) + 1
+        return self._write(table, df, "overwrite", CREATE, None, folder=f"/v{version}")
+
     def overwrite_partitions(self, table: str, df: DataFrame, partition_by: list[str],
                              operation: str = OVERWRITE_PARTITIONS) -> int:
         """Replace only the partitions that ``df`` has rows for."""
@@ -105,14 +124,14 @@ class Warehouse:
         return self._write(table, state, "overwrite", operation, partition_by, dynamic=dynamic)
 
     def _write(self, table: str, df: DataFrame, mode: str, operation: str,
-               partition_by: list[str] | None, dynamic: bool = False) -> int:
+               partition_by: list[str] | None, dynamic: bool = False, folder: str = "") -> int:
         obs = Observation(f"rows_{table}_{new_run_id()}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        writer.parquet(self.path(table) + folder)
         rows = int(obs.get.get("rows", 0))
         self._audit(table, operation, rows)
         return rows
