@@ -16,7 +16,7 @@ from dimstar.llm.storage import stored
 from dimstar.llm.words import mix, run_keys, slices, split_words
 
 SHINGLE_WORDS = 5
-COMMON = 50
+COMMON = 5
 """Shingles that may occur this often come last among a document's pivots."""
 PROFILE = 128
 MORE_PIVOTS = 63
