@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstar.llm.packed import Arrays, bucket_count, bucket_of, packed_exchange, unpack
+from dimstar.llm.packed import Arrays, bucket_of, packed_exchange, unpack
 from dimstar.llm.sketches import frequent_keys, maybe_frequent
 from dimstar.llm.words import Words, mix, run_keys, slices, split_words
 
 ANCHOR_WORDS = 8
+WINDOW_BUCKET_BYTES = 8 << 20
+"""Text whose windows are compared in one group, about."""
+SPAN_BUCKET_BYTES = 32 << 20
+"""Text whose repeated windows are merged in one group, about."""
 
 
 class _Windows:
@@ -64,7 +68,10 @@ def repeated_spans(documents: DataFrame, size: int = 20, sketch_bits: int = 28)
     documents without such ranges have no row.
     """
     anchors_twice = frequent_keys(documents.select("text"), lambda batch: _anchors(batch, size), bits=sketch_bits)
-    buckets = bucket_count(documents.sparkSession)
+    # Counts follow the size of the texts, not the cluster: few texts over many partitions would
+    # otherwise leave almost every pair of a window bucket and a document bucket a row of its own.
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets, span_buckets = 1 + text_bytes // WINDOW_BUCKET_BYTES, 1 + text_bytes // SPAN_BUCKET_BYTES
 
     def candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Arrays]]:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -91,7 +98,7 @@ def repeated_spans(documents: DataFrame, size: int = 20, sketch_bits: int = 28)
         late, _ = _later(judged["key"], judged["other"], judged["doc"], judged["start"])
         doc = np.concatenate([arrays["doc"][known], judged["doc"][late]])
         start = np.concatenate([arrays["start"][known], judged["start"][late]])
-        bucket = bucket_of(mix(doc.astype(np.uint64)), buckets)
+        bucket = bucket_of(mix(doc.astype(np.uint64)), span_buckets)
         order = np.argsort(bucket, kind="stable")
         bucket, doc, start = bucket[order], doc[order], start[order]
         first = np.flatnonzero(np.diff(bucket, prepend=-1))
