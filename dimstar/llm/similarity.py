@@ -192,11 +192,16 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     first, count = 0, 1
     while True:
         known = regions.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed = known.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-        open_regions = mixed.where((F.col("low") != F.col("high")) & (F.col("n") > first + 1)).select("region")
-        if first and open_regions.isEmpty():
-            break
-        pairs = _pairs(known.join(open_regions, "region", "left_semi") if first else known, first, count)
+        if first:
+            # A region of one group, or without nodes left to be pivots, stays closed: later rounds leave it out.
+            mixed = known.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+            open_regions = mixed.where((F.col("low") != F.col("high")) & (F.col("n") > first + 1)).select("region")
+            known = stored(known.join(open_regions, "region", "left_semi"))
+            if known.isEmpty():
+                break
+            regions = known.drop("label")
+            nodes = stored(nodes.join(regions.select("node").distinct(), "node", "left_semi"))
+        pairs = _pairs(known, first, count)
         close = stored(_beside(pairs, nodes, "profile").mapInArrow(_may_link, "a long, b long"))
         found = stored(_beside(close, _sets_of(documents, close), "shingles").mapInArrow(_linked, "a long, b long")) if not close.isEmpty() else close
         if not found.isEmpty():
