@@ -16,8 +16,6 @@ from dimstar.llm.sketches import frequent_keys, maybe_frequent
 from dimstar.llm.storage import stored
 from dimstar.llm.words import mix, slices, split_words
 
-MIN_PAIR_COUNT = 5
-"""Pairs seen less often are left to the backoff."""
 DISCOUNTED = 5
 """Good-Turing discounts apply to so many of the lowest counts of each order."""
 HEAVY_ENTRIES = 1 << 19
@@ -51,11 +49,11 @@ def _sum_equal(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[np
     return first[at], second[at], np.add.reduceat(n, at) if len(at) else n
 
 
-def count_ngrams(documents: DataFrame, min_pair_count: int = MIN_PAIR_COUNT, sketch_bits: int = 28) -> DataFrame:
+def count_ngrams(documents: DataFrame, min_pair_count: int = 1, sketch_bits: int = 28) -> DataFrame:
     """Exact counts of all words, and of all pairs that occur ``min_pair_count`` times or more.
 
-    Returns (before, word, n) with keys as longs; ``before`` is 0 for a word alone. Pairs are first counted
-    in a sketch, so that the many rare ones aren't shuffled.
+    Returns (before, word, n) with keys as longs; ``before`` is 0 for a word alone. Where rare pairs aren't
+    wanted, pairs are first counted in a sketch, so that those aren't shuffled.
     """
 
     def pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -63,14 +61,14 @@ def count_ngrams(documents: DataFrame, min_pair_count: int = MIN_PAIR_COUNT, ske
             tokens, before, _ = _tokens(texts)
             yield _pair_keys(before, tokens)
 
-    frequent = frequent_keys(documents.select("text"), pairs, min_pair_count, sketch_bits)
+    frequent = frequent_keys(documents.select("text"), pairs, min_pair_count, sketch_bits) if min_pair_count > 1 else None
     buckets = bucket_count(documents.sparkSession)
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Arrays]]:
         found = []
         for _, texts in slices(batch["text"]):
             tokens, before, bounds = _tokens(texts)
-            often = maybe_frequent(frequent.value, _pair_keys(before, tokens))
+            often = maybe_frequent(frequent.value, _pair_keys(before, tokens)) if frequent else slice(None)
             alone = np.append(tokens, np.full(len(bounds) - 1, START))
             first, second = np.append(np.zeros_like(alone), before[often]), np.append(alone, tokens[often])
             found.append(_sum_equal(first, second, np.ones(len(first), np.int64)))
@@ -126,12 +124,13 @@ def _factor(counts: dict[int, float]) -> F.Column:
     return F.coalesce(F.try_element_at(table, F.col("n").cast("int")), F.lit(1.0)) if counts else F.lit(1.0)
 
 
-def train_backoff_model(documents: DataFrame, min_pair_count: int = MIN_PAIR_COUNT, sketch_bits: int = 28) -> BackoffModel:
+def train_backoff_model(documents: DataFrame, min_pair_count: int = 1, sketch_bits: int = 28) -> BackoffModel:
     """Learn from the texts of all ``documents``; a null text is an empty one.
 
     p(word | before) is the pair's discounted count over (count of ``before`` + 1) if the pair is kept, else
     the backoff weight of ``before`` times p(word). Weights are what makes the probabilities of all known
-    words and of one unknown word sum to 1 after every context.
+    words and of one unknown word sum to 1 after every context. Pairs seen less than ``min_pair_count`` times
+    are left to the backoff; by default every pair is kept.
     """
     counts = stored(count_ngrams(documents, min_pair_count, sketch_bits).withColumn("is_pair", F.col("before") != 0), "is_pair")
     start = int(START)

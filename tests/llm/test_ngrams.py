@@ -69,6 +69,15 @@ def test_scores(spark, monkeypatch, heavy):
         assert math.isclose(found[i].score, reference.score(text), rel_tol=1e-9)
 
 
+def test_pairs_seen_once_count(spark):
+    train = ["red fox runs", "red fox sleeps", "old dog runs", "old dog sleeps", "old fox"]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    reference, tested = Reference(train, 1), ["old fox runs", "red dog sleeps", "dog runs red"]
+    found = {r.doc_id: r.score for r in score_documents(frame(tested), train_backoff_model(frame(train))).collect()}
+    for i, text in enumerate(tested):
+        assert math.isclose(found[i], reference.score(text), rel_tol=1e-9)
+
+
 def test_empty_tables_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     nothing = train_backoff_model(spark.createDataFrame([], schema), sketch_bits=10)
