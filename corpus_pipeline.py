@@ -15,7 +15,7 @@ from dimstar.llm.contamination import drop_contaminated
 from dimstar.llm.packing import pack_documents
 from dimstar.llm.quality import score_quality, train_quality_model
 from dimstar.llm.similarity import near_duplicate_groups
-from dimstar.llm.storage import stored
+from dimstar.llm.storage import numbered, stored
 from dimstar.llm.substrings import remove_repeated_passages
 
 
@@ -26,15 +26,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id; ids may repeat or be null."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that stand in an earlier document; documents of which nothing is left go."""
-    cut = remove_repeated_passages(docs)
-    left = cut.where("n_removed = 0 or n_removed < n_words")
+    """Cut out passages that stand in an earlier document; documents of which nothing is left go.
+
+    Each row is a document of its own, also where ids repeat or are null.
+    """
+    cut = remove_repeated_passages(numbered(docs).withColumnsRenamed({"doc_id": "given_id", "_row": "doc_id"}))
+    left = cut.where("n_removed = 0 or n_removed < n_words").drop("doc_id").withColumnRenamed("given_id", "doc_id")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimstar.llm.storage import numbered
 from dimstar.llm.words import SPACE, Words, mix, slices, split_words
 
 SEEDS = ("11010111", "11110000101", "1101111", "1100010111", "1011001101")
@@ -138,8 +139,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that overlap with no test item. Rows with a null doc_id are kept."""
-    return documents.join(find_contamination(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    """The documents that overlap with no test item. Each row is judged by its own text, whatever its doc_id."""
+    rows = numbered(documents)
+    found = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row"))
+    return rows.join(found.distinct(), "_row", "left_anti").select(documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
