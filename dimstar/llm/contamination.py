@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstar.llm.storage import numbered
-from dimstar.llm.words import SPACE, Words, mix, slices, split_words
+from dimstar.llm.words import SPACE, Words, mix, run_keys, slices, split_words
 
 SEEDS = ("11010111", "11110000101", "1101111", "1100010111", "1011001101")
 """Word positions that a seed compares (1) and ignores (0).
 
 Together they hit every overlap of 13 words with up to 2 substitutions, and of 20 words with up to 4.
 """
+SHORT_WORDS = 12
+"""Items of fewer words are found by runs of their words instead: seeds don't fit, or miss some substitutions."""
 MIN_WORDS = 13
 MIN_SIMILARITY = 0.8
 SLAB_WORDS = 2_000_000
@@ -90,16 +93,65 @@ class _Items:
         return int(low + shift + start - words.bounds[text]), end - start, int(sums[end] - sums[start])
 
 
+class _ShortItems:
+    """Test items of fewer than SHORT_WORDS words, indexed by runs of neighbouring words.
+
+    An item of n words may differ from a text in n // 5 of them. Cut into one run more than that, it has a
+    run without a difference wherever it stands.
+    """
+
+    def __init__(self, words: Words) -> None:
+        self.words = words
+        found: dict[int, list[np.ndarray]] = {}
+        for n in range(1, SHORT_WORDS):
+            items, runs = np.flatnonzero(words.counts == n), n // 5 + 1
+            for start, end in pairwise(i * n // runs for i in range(runs + 1)):
+                if len(items):
+                    found.setdefault(end - start, []).append(np.stack([items, np.full(len(items), start)], axis=1))
+        self.runs = {}
+        for length, parts in found.items():
+            item, start = np.concatenate(parts).T
+            key = run_keys(words.key, length)[words.bounds[item] + start]
+            order = np.argsort(key, kind="stable")
+            self.runs[length] = key[order], item[order], start[order]
+
+    def overlaps(self, words: Words) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """The best place of each (text, item): start in text, length, equal words."""
+        rows, text_of = [np.zeros((0, 2), np.int64)], words.text_of()
+        for length, (known, item, start) in self.runs.items():
+            key = run_keys(words.key, length)
+            low, high = np.searchsorted(known, key, "left"), np.searchsorted(known, key, "right")
+            at = np.flatnonzero(high > low)
+            n = (high - low)[at]
+            entry = np.arange(n.sum()) + np.repeat(low[at] - np.cumsum(n) + n, n)
+            begin, text, found = np.repeat(at, n) - start[entry], np.repeat(text_of[at], n), item[entry]
+            # A run may reach into the next text; then the whole item does too.
+            inside = (begin >= words.bounds[text]) & (begin + self.words.counts[found] <= words.bounds[text + 1])
+            rows.append(np.stack([begin, found], axis=1)[inside])
+        begin, item = np.unique(np.concatenate(rows), axis=0).T
+        size, equal = self.words.counts[item], np.zeros(len(item), np.int64)
+        for i in range(SHORT_WORDS - 1):
+            left = np.flatnonzero(size > i)
+            equal[left] += words.key[begin[left] + i] == self.words.key[self.words.bounds[item[left]] + i]
+        good = equal >= MIN_SIMILARITY * size - 1e-9
+        begin, item, size, equal = begin[good], item[good], size[good], equal[good]
+        text = text_of[begin]
+        order = np.lexsort((-begin, equal))  # The best place of a pair comes last and stays.
+        values = np.stack([begin - words.bounds[text], size, equal], axis=1)[order]
+        return dict(zip(zip(text[order].tolist(), item[order].tolist()), map(tuple, values.tolist())))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Overlaps of documents (doc_id, text) with test items (item_id, text).
 
     An overlap lays an item's words on a document's without gaps and has at least 13 words (or the whole
     item, if that is shorter) of which 80 % are equal; case and punctuation don't count. Spaced seeds,
-    which skip some positions, find the places to verify in spite of substituted words.
+    which skip some positions, find the places to verify in spite of substituted words; items of fewer than
+    12 words are found by an unchanged run of theirs.
 
     Returns doc_id, item_id, first_word and n_words (in the document, of the longest overlap of the pair)
-    and n_equal. Null and empty texts overlap with nothing; items shorter than the shortest seed are not
-    found; rows that repeat an id are compared each, and the longest overlap is returned.
+    and n_equal. Null and empty texts overlap with nothing; rows that repeat an id are compared each, and
+    the longest overlap is returned.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     n_words = items.agg(F.sum(F.length("text") / 2)).first()[0] or 0
@@ -112,6 +164,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = _Items(*shared.value)
+            short = _ShortItems(index.words)
             for batch in batches:
                 for at, texts in slices(batch["text"]):
                     words, best = split_words(texts, lower=True, space=_GAP), {}
@@ -119,6 +172,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         found = index.overlap(words, text, item, shift)
                         if found and found[1] > best.get((text, item), (0, 0))[1]:
                             best[text, item] = found
+                    best |= short.overlaps(words)
                     if best:
                         pairs, values = np.array(list(best)), np.array(list(best.values()))
                         ids = batch["doc_id"].take(pa.array(at + pairs[:, 0]))

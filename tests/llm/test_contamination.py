@@ -18,6 +18,24 @@ def test_seeds_hit_every_overlap():
             )
 
 
+def test_finds_short_items_with_every_allowed_substitution(spark):
+    rows, items, expected = [], [], set()
+    for n in range(1, 12):
+        item = [f"item{n}word{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for changed in range(n // 5 + 2):
+            for places in itertools.combinations(range(n), changed):
+                text = ["other" if i in places else word for i, word in enumerate(item)]
+                if changed <= n // 5:
+                    expected.add((len(rows), n, 2, n, n - changed))
+                rows.append((len(rows), " ".join(["some", "text", *text])))
+                rows.append((len(rows), "more of it"))
+        rows += [(len(rows), " ".join(item[: n // 2])), (len(rows) + 1, " ".join(item[n // 2 :]))] if n > 1 else []
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = find_contamination(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_finds_planted_passages(spark, monkeypatch):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(5))
