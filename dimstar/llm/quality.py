@@ -19,8 +19,13 @@ SAMPLE_ROWS = 3_000
 """Rows per kind (junk, toxic, neither, unlabelled) that the scorers learn from, at most."""
 GOOD, BAD, SILENT = 0, 1, 2
 
-#: Common English insults.
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+#: English nouns that hardly mean anything but an insult. Words with a common plain sense are left to learned lists.
+INSULTS = """
+airhead arsehole asshole bastard bitch blockhead bonehead bozo buffoon cretin crybaby cunt dickhead dimwit dipshit dirtbag
+dolt doofus dork douchebag dullard dumbass dunce dweeb fuckwit halfwit idiot ignoramus imbecile jackass jerk knucklehead
+lowlife moron motherfucker nincompoop nitwit numbskull numpty pillock plonker schmuck scumbag shithead simpleton sleazebag
+slut tosser twat twerp twit wanker weirdo whore wimp
+""".split()
 
 #: Style measures, by what they vote: good below the first bound, bad from the second on, else silent.
 STYLE = {
@@ -131,11 +136,15 @@ class _Lexicons:
 
     def votes(self, text: np.ndarray, number: np.ndarray, n: int) -> np.ndarray:
         hits = np.stack([np.bincount(text[flags[number]], minlength=n) for flags in self.flags], axis=1)
-        return np.where(hits > 0, BAD, np.where(self.flags.any(axis=1) & (np.arange(len(self.flags)) > 0), GOOD, SILENT))
+        # The given list speaks for a text only where no learned one can, else nothing would.
+        filled = self.flags.any(axis=1)
+        speaks = filled & ((np.arange(len(filled)) > 0) | ~filled[1:].any())
+        return np.where(hits > 0, BAD, np.where(speaks, GOOD, SILENT))
 
 
 def _insult_features() -> np.ndarray:
-    words = split_words(pa.array([" ".join(INSULTS)]), lower=True)
+    plurals = [word + ("es" if word.endswith(("s", "h")) else "s") for word in INSULTS]
+    words = split_words(pa.array([" ".join(INSULTS + plurals)]), lower=True)
     return (words.key >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 

@@ -22,6 +22,17 @@ def test_held_out_labels(spark, data_dir):
     assert (~rows.keep[rows.is_toxic == 1]).mean() > 0.9
 
 
+def test_insults_are_found_without_labels(spark):
+    # Made up for the test.
+    draw = np.random.default_rng(2)
+    plain = [f"word{i}" for i in range(300)]
+    insults = ["imbecile", "nitwit", "scumbag", "dimwits"]
+    text = lambda i: " ".join([*draw.choice(plain, 30), *([insults[i // 10 % 4]] if i % 10 == 0 else [])])
+    documents = spark.createDataFrame([(i, text(i)) for i in range(1000)], "doc_id long, text string")
+    rows = score_quality(documents, train_quality_model(documents)).select("doc_id", "toxic").collect()
+    assert {r.doc_id for r in rows if r.toxic > 0.5} == set(range(0, 1000, 10))
+
+
 def test_accuracies_are_recovered():
     draw = np.random.default_rng(1)
     truth = draw.random(20_000) < 0.3
