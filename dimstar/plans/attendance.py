@@ -10,7 +10,8 @@ from dimstar.functions import date_key
 from dimstar.operators.factless import factless_fact
 from dimstar.sources import Feeds, Warehouse
 
-FACT_COLUMNS = ["date_key", "student_id", "class_id", "teacher_id"]
+FACT_KEY = ["date_key", "student_id", "class_id"]
+FACT_COLUMNS = [*FACT_KEY, "teacher_id"]
 
 
 def attendance_fact(scans: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def attendance_fact(scans: DataFrame) -> DataFrame:
 
 
 def attendance_fact_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append the attendance fact to ``fact_attendance``."""
+    """Append attendances that ``fact_attendance`` doesn't hold yet."""
     wh = warehouse or Warehouse(spark)
-    wh.append("fact_attendance", attendance_fact(Feeds(spark, source_dir).class_attendance))
+    wh.append_new("fact_attendance", attendance_fact(Feeds(spark, source_dir).class_attendance), FACT_KEY)
     return wh.read("fact_attendance").select(*FACT_COLUMNS)
 
 

@@ -76,7 +76,7 @@ def customer_scd_type1(spark: SparkSession, source_dir: str, warehouse: Warehous
         # Rows of the batch replace older rows of the same customer; others stay.
         current = wh.read("dim_customer")
         state = upsert(current, batch, [KEY], newer=("updated_at", "updated_at"))
-        wh.write_state("dim_customer", state)
+        wh.replace("dim_customer", state, operation="MERGE")
     else:
         wh.replace("dim_customer", batch)
     return wh.read("dim_customer")

@@ -35,15 +35,15 @@ def _dims(f: Feeds) -> tuple[DataFrame, DataFrame]:
 
 
 def sales_transaction_fact_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Resolve keys and append ``fact_sales``; unresolved or incomplete lines go to quarantine."""
+    """Resolve keys and append new lines to ``fact_sales``; unresolved or incomplete ones go to quarantine."""
     ensure_utc(spark)
     f = Feeds(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     dim_product, dim_store = _dims(f)
     screened = screen_lines(f.pos_lines, f.products, f.stores)
-    wh.append("fact_sales_quarantine", screened.filter(F.size("reasons") > 0))
+    wh.append_new("fact_sales_quarantine", screened.filter(F.size("reasons") > 0), ["line_id"])
     fact = transaction_fact(accepted_lines(f.pos_lines, f.products, f.stores), dim_product, dim_store)
-    wh.append("fact_sales", require_not_null(fact, ["line_id", "date_key", "product_key", "store_key"]))
+    wh.append_new("fact_sales", require_not_null(fact, ["line_id", "date_key", "product_key", "store_key"]), ["line_id"])
     return wh.read("fact_sales").select(*FACT_COLUMNS)
 
 
@@ -102,11 +102,7 @@ def sales_incremental_load(spark: SparkSession, source_dir: str, warehouse: Ware
         # Within the batch, a line repeated across files is loaded from its earliest file.
         lines = accepted_lines(raw, f.products, f.stores)
         fact = transaction_fact(lines, dim_product, dim_store)
-        if wh.exists(fact_name):
-            ids = fact.select("line_id")
-            loaded = wh.read(fact_name).select("line_id").join(ids, "line_id", "left_semi")
-            fact = fact.join(loaded, "line_id", "left_anti")
-        wh.append(fact_name, fact)
+        wh.append_new(fact_name, fact, ["line_id"])
         wh.append(log_name, order)
     if not wh.exists(fact_name):
         return spark.createDataFrame([], transaction_fact(

@@ -70,10 +70,13 @@ def dense_snapshot(moves: DataFrame) -> DataFrame:
 
 
 def inventory_snapshot_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append the weekly snapshot to ``fact_inventory_snapshot``, partitioned by week."""
+    """Write the weekly snapshot to ``fact_inventory_snapshot``, partitioned by week.
+
+    A week that is loaded again takes the place of its earlier rows.
+    """
     _, moves = _moves(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    wh.append("fact_inventory_snapshot", snapshot(moves), partition_by=["week_key"])
+    wh.overwrite_partitions("fact_inventory_snapshot", snapshot(moves), ["week_key"])
     return wh.read("fact_inventory_snapshot").select(*SNAPSHOT_COLUMNS)
 
 
@@ -158,7 +161,7 @@ def inventory_late_restatement(spark: SparkSession, source_dir: str, warehouse:
         F.col("_b_quantity_sold_wtd").alias("sold_before"), F.col("_a_quantity_sold_wtd").alias("sold_after"),
         F.col("_b_quantity_received_wtd").alias("received_before"),
         F.col("_a_quantity_received_wtd").alias("received_after"))
-    wh.append("fact_inventory_snapshot", before, partition_by=["week_key"])
+    wh.overwrite_partitions("fact_inventory_snapshot", before, ["week_key"])
     # A late receipt also changes what the week before it had on order.
     affected = j.filter(changed(restated_too)).select("week_key").distinct()
     restated = after.join(F.broadcast(affected), "week_key", "left_semi")

@@ -104,7 +104,7 @@ def load_audit_history(spark: SparkSession, source_dir: str, warehouse: Warehous
     raw = f.pos_lines.withColumn("_year", F.year("loaded_at"))
     years = [r["_year"] for r in raw.select("_year").distinct().orderBy("_year").collect()]
     for y in years:
-        wh.append("raw_sales_lines", raw.filter(F.col("_year") == y).drop("_year"))
+        wh.append("raw_sales_lines", raw.filter(F.col("_year") == y).drop("_year"), label=f"arrived in {y}")
     orders.order_fulfilment_load(spark, source_dir, wh, granularity="year")
     hist = wh.history().filter(~F.col("table_name").startswith("_"))
     kinds = hist.groupBy("table_name").agg(

@@ -113,16 +113,14 @@ def merge_event_batch(wh: Warehouse, batch_events: DataFrame) -> None:
                   .agg(*[F.min(c).alias(c) for c in TIME_COLS], F.first("open_month").alias("open_month")))
     else:
         merged = changed
-    # Both results read the current state and pending tables: materialise
-    # them before either table is replaced.
-    merged = merged.select(*STATE_SCHEMA.names).checkpoint(eager=True)
-    held = held.checkpoint(eager=True)
+    merged = merged.select(*STATE_SCHEMA.names)
+    # Held events are kept until the state that took them up is written: merging them again changes nothing.
     if months:
         if has_state:
             wh.overwrite_partitions(STATE_TABLE, merged, ["open_month"], operation="MERGE")
         else:
             wh.replace(STATE_TABLE, merged, partition_by=["open_month"])
-    wh.swap(PENDING_TABLE, held)
+    wh.replace(PENDING_TABLE, held)
 
 
 def publish_snapshot(wh: Warehouse, order_headers: DataFrame) -> DataFrame:

@@ -23,11 +23,12 @@ def coverage(f: Feeds, open_end: str = OPEN_END) -> DataFrame:
 
 
 def promotion_coverage_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append eligible (day, product, promotion) rows to ``fact_promotion_coverage``."""
+    """Append eligible (day, product, promotion) rows that ``fact_promotion_coverage`` doesn't hold yet."""
     ensure_utc(spark)
     wh = warehouse or Warehouse(spark)
-    wh.append("fact_promotion_coverage", coverage(Feeds(spark, source_dir)))
-    return wh.read("fact_promotion_coverage").select("date_key", "product_code", "promo_code")
+    key = ["date_key", "product_code", "promo_code"]
+    wh.append_new("fact_promotion_coverage", coverage(Feeds(spark, source_dir)), key)
+    return wh.read("fact_promotion_coverage").select(*key)
 
 
 def _daily_sales(f: Feeds) -> DataFrame:

@@ -183,7 +183,7 @@ def late_arriving_products(spark: SparkSession, source_dir: str, warehouse: Ware
         *[F.lit(None).cast(master.schema[c].dataType).alias(c) for c in master.columns
           if c not in ("product_key", "product_code", "is_inferred")],
         F.lit(True).alias("is_inferred"))
+    wh.replace("dim_product", dim.unionByName(placeholders.select(*dim.columns)).select(*master.columns), operation="MERGE")
     wh.replace("inferred_products", new.select("product_key", "product_code", "first_seen_at", "sources"))
-    wh.write_state("dim_product", dim.unionByName(placeholders.select(*dim.columns)))
     inferred = wh.read("inferred_products")
     return inferred.select("product_key", "product_code", "first_seen_at", "sources")

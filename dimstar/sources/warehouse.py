@@ -1,27 +1,30 @@
-"""Parquet warehouse with a load-audit table.
+"""Parquet warehouse whose tables change by whole, committed writes.
 
-Each ``Warehouse`` owns one run folder ``<root>/<run_id>``; every table of the
-run lives below it and every write appends one row to the ``_load_audit``
-table (table, version, operation, rows written). Parquet has no commit log,
-so the audit rows are the table history: a single writer is assumed and the
-audit row is written after the data. Reopening a warehouse with its
-``run_id`` resumes it (used by incremental and streaming loads).
+Each ``Warehouse`` owns one run folder ``<root>/<run_id>``. A write puts its
+rows into a folder of its own, ``<table>/_load=<n>``, and becomes part of the
+table with its row in ``_load_audit`` (table, version, operation, rows), which
+is written last. Until then, and after a stop at any point before, readers see
+the table as it was; the rows of a write that never finished stay unread. The
+audit rows are the table history, and every version stays readable.
 
-Nothing outside the run folder is ever overwritten or removed.
+One writer per run folder at a time is assumed. Reopening a warehouse with its
+``run_id`` resumes it. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimstar.session import checkpoint_root, new_run_id
 
 AUDIT_TABLE = "_load_audit"
+HISTORY_COLUMNS = ["table_name", "version", "operation", "rows_written", "written_at", "run_id"]
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
@@ -29,9 +32,21 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("rows_written", T.LongType(), False),
     T.StructField("written_at", T.TimestampType(), False),
     T.StructField("run_id", T.StringType(), False),
+    T.StructField("load", T.LongType(), False),
+    T.StructField("table_schema", T.StringType(), False),
+    T.StructField("adds_to_table", T.BooleanType(), False),
+    T.StructField("partitioned_by", T.ArrayType(T.StringType())),
+    T.StructField("replaced_partitions", T.ArrayType(T.StringType())),
+    T.StructField("label", T.StringType()),
 ])
 
 CREATE, APPEND, MERGE, OVERWRITE_PARTITIONS = "CREATE OR REPLACE", "WRITE", "MERGE", "OVERWRITE PARTITIONS"
+LOAD = "_load"
+
+
+def _partition(columns: list[str]) -> Column:
+    """The partition a row lies in, as one text."""
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
 
 
 class Warehouse:
@@ -43,8 +58,8 @@ class Warehouse:
             or spark.conf.get("spark.sql.warehouse.dir")
         self.run_id = run_id or new_run_id()
         self.base = f"{root.rstrip('/')}/{self.run_id}"
-        # A new run folder holds no tables yet; a reopened one is read lazily.
-        self._versions: dict[str, int] | None = None if run_id else {}
+        # A new run folder holds no tables yet; a reopened one is read when first needed.
+        self._writes: dict[str, list[Row]] | None = None if run_id else {}
 
     # ---- paths and reads -------------------------------------------------
     def path(self, table: str) -> str:
@@ -54,102 +69,105 @@ class Warehouse:
         """The cluster's shared checkpoint folder, else one inside this run."""
         return checkpoint_root(self.spark, f"{self.base}/_checkpoints")
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+    def read(self, table: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame:
+        """The table as of its latest ``version``, or an earlier one; with ``schema``, its columns only."""
+        writes = [w for w in self._committed().get(table, []) if version is None or w.version <= version]
+        if not writes:
+            raise LookupError(f"{table} has no version to read in {self.base}")
+        start = max(i for i, w in enumerate(writes) if i == 0 or not w.adds_to_table)
+        rows = self._rows(table, writes[start:])
+        return rows.select(*schema.names) if schema is not None else rows
 
     def exists(self, table: str) -> bool:
-        """Whether the table has data, also where a stop came before its audit row."""
-        if table in self._known_versions():
-            return True
-        try:
-            self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return False
-        return True
+        """Whether a write to the table was completed."""
+        return table in self._committed()
 
     def current(self, table: str, schema: T.StructType) -> DataFrame:
-        """The last content that ``swap`` completed; empty before the first."""
-        version = self._known_versions().get(table)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/v{version}")
+        """The table, or no rows before its first write."""
+        return self.read(table, schema) if self.exists(table) else self.spark.createDataFrame([], schema)
 
     def history(self, table: str | None = None) -> DataFrame:
         """Audit rows, oldest first: one per write, as table versions."""
-        if self._versions == {}:
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        try:
-            audit = self.read(AUDIT_TABLE, AUDIT_SCHEMA)
-        except AnalysisException:
-            audit = self.spark.createDataFrame([], AUDIT_SCHEMA)
-        if table is not None:
-            audit = audit.filter(F.col("table_name") == table)
-        return audit.orderBy("table_name", "version")
+        rows = [w for writes in self._committed().values() for w in writes if table in (None, w.table_name)]
+        return self.spark.createDataFrame(rows, AUDIT_SCHEMA).select(*HISTORY_COLUMNS).orderBy("table_name", "version")
+
+    def _rows(self, table: str, writes: list[Row]) -> DataFrame:
+        """The rows of these writes, without partitions that a later one of them replaced."""
+        schema = T.StructType.fromJson(json.loads(writes[-1].table_schema)).add(LOAD, T.LongType())
+        folders = [f"{self.path(table)}/{LOAD}={w.load}" for w in writes]
+        rows = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
+        newest = {p: w.load for w in writes for p in w.replaced_partitions or []}
+        if newest:
+            # Only partition columns are compared, so Spark skips replaced partitions without reading them.
+            loads = F.create_map(*[F.lit(x) for pair in newest.items() for x in pair])
+            rows = rows.where(F.col(LOAD) >= F.coalesce(F.try_element_at(loads, _partition(writes[-1].partitioned_by)), F.lit(0)))
+        return rows.drop(LOAD)
 
     # ---- writes ------------------------------------------------------------
-    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Create or replace ``table``; a rerun starts from the new rows only."""
-        return self._write(table, df, "overwrite", CREATE, partition_by)
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+                operation: str = CREATE) -> int:
+        """Create or replace ``table``. ``df`` may be computed from the table itself."""
+        return self._write(table, df, operation, partition_by, adds=False)
+
+    def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+               label: str | None = None) -> int:
+        """Add rows and leave existing rows alone (no de-duplication).
+
+        With a ``label``, rows are added once: a write whose label the table already has is skipped.
+        """
+        if label is not None and any(w.label == label for w in self._committed().get(table, [])):
+            return 0
+        return self._write(table, df, APPEND, partition_by, label=label)
 
-    def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Append rows and leave existing rows alone (no de-duplication)."""
-        return self._write(table, df, "append", APPEND, partition_by)
+    def append_new(self, table: str, df: DataFrame, key: list[str], partition_by: list[str] | None = None) -> int:
+        """Add the rows whose ``key`` the table doesn't hold yet. Keys are distinct in ``df``; NULL equals NULL.
 
-    def swap(self, table: str, df: DataFrame) -> int:
-        """Write new content beside the old; the audit row, written last, makes it ``current``."""
-        version = self._known_versions().get(table, -1) + 1
-        return self._write(table, df, "overwrite", CREATE, None, folder=f"/v{version}")
+        So a load that runs again, on the same feed or a longer one, repeats no row.
+        """
+        if self.exists(table):
+            held = self.read(table).select(*[F.col(k).alias(f"_held_{k}") for k in key])
+            same = lambda rows: [rows[k].eqNullSafe(held[f"_held_{k}"]) for k in key]
+            # First the keys of both: a small load then never shuffles the table.
+            keys = df.select(*key)
+            held = held.join(keys, same(keys), "left_semi")
+            df = df.join(held, same(df), "left_anti")
+        return self.append(table, df, partition_by)
 
     def overwrite_partitions(self, table: str, df: DataFrame, partition_by: list[str],
                              operation: str = OVERWRITE_PARTITIONS) -> int:
-        """Replace only the partitions that ``df`` has rows for."""
-        return self._write(table, df, "overwrite", operation, partition_by, dynamic=True)
-
-    def write_state(self, table: str, df: DataFrame, operation: str = MERGE,
-                    partition_by: list[str] | None = None, dynamic: bool = False,
-                    materialised: bool = False) -> int:
-        """Write a new state computed from the table itself (a merge result).
+        """Replace only the partitions that ``df`` has rows for. It may be computed from the table itself."""
+        return self._write(table, df, operation, partition_by, replaces_partitions=True)
 
-        Unless ``materialised`` says it already is, the state is first
-        materialised in the checkpoint folder, which cuts the lineage back to
-        the files about to be replaced.
-        """
-        state = df
-        if not materialised:
-            self.checkpoint_dir()
-            state = df.checkpoint(eager=True)
-        return self._write(table, state, "overwrite", operation, partition_by, dynamic=dynamic)
-
-    def _write(self, table: str, df: DataFrame, mode: str, operation: str,
-               partition_by: list[str] | None, dynamic: bool = False, folder: str = "") -> int:
+    def _write(self, table: str, df: DataFrame, operation: str, partition_by: list[str] | None,
+               adds: bool = True, replaces_partitions: bool = False, label: str | None = None) -> int:
+        writes = self._committed().get(table, [])
+        # Numbered by time, so that the rows of an unfinished write never share a folder with others.
+        now = dt.datetime.now(dt.timezone.utc)
+        load = max([int(now.timestamp() * 1000), *[w.load + 1 for w in writes[-1:]]])
         obs = Observation(f"rows_{table}_{new_run_id()}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table) + folder)
-        rows = int(obs.get.get("rows", 0))
-        self._audit(table, operation, rows)
-        return rows
-
-    def _known_versions(self) -> dict[str, int]:
-        if self._versions is None:
-            self._versions = {
-                r["table_name"]: r["v"]
-                for r in self.history().groupBy("table_name")
-                .agg(F.max("version").alias("v")).collect()
-            }
-        return self._versions
-
-    def _audit(self, table: str, operation: str, rows: int) -> None:
-        versions = self._known_versions()
-        version = versions.get(table, -1) + 1
-        versions[table] = version
-        now = dt.datetime.now(dt.timezone.utc)
-        row = [(table, version, operation, rows, now, self.run_id)]
-        (self.spark.createDataFrame(row, AUDIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.path(AUDIT_TABLE)))
+        writer.parquet(f"{self.path(table)}/{LOAD}={load}")
+        # As Spark reads it back: partition columns come last.
+        fields = [f for f in df.schema if f.name not in (partition_by or [])] + [df.schema[c] for c in partition_by or []]
+        row = Row(*AUDIT_SCHEMA.names)(
+            table, len(writes), operation, int(obs.get.get("rows", 0)), now, self.run_id, load,
+            T.StructType(fields).json(), adds, partition_by, None, label)
+        if replaces_partitions:
+            held = self._rows(table, [row]).select(_partition(partition_by).alias("p")).distinct().collect()
+            row = Row(**{**row.asDict(), "replaced_partitions": [r.p for r in held]})
+        self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(AUDIT_TABLE))
+        self._writes.setdefault(table, []).append(row)
+        return row.rows_written
+
+    def _committed(self) -> dict[str, list[Row]]:
+        if self._writes is None:
+            self._writes = {}
+            try:
+                audit = self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path(AUDIT_TABLE))
+            except AnalysisException:
+                return self._writes
+            for row in audit.orderBy("table_name", "version").collect():
+                self._writes.setdefault(row.table_name, []).append(row)
+        return self._writes

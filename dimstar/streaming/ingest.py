@@ -11,15 +11,11 @@ from dimstar.streaming.common import file_stream, once_per_batch, run_available
 def append_new_keys(wh: Warehouse, table: str, batch: DataFrame, key: str) -> int:
     """Append rows of ``batch`` whose ``key`` the table does not hold yet.
 
-    Repeats within the batch collapse; keys already loaded are found with a
-    semi join of the table's key column against the batch's keys, so no
-    state grows with the stream and rows are never dropped for lateness.
+    Repeats within the batch collapse. Keys already loaded are found in the
+    table, so no state grows with the stream and rows are never dropped for
+    lateness.
     """
-    rows = batch.dropDuplicates([key])
-    if wh.exists(table):
-        loaded = wh.read(table).select(key).join(rows.select(key), key, "left_semi")
-        rows = rows.join(loaded, key, "left_anti")
-    return wh.append(table, rows)
+    return wh.append_new(table, batch.dropDuplicates([key]), [key])
 
 
 def ingest_feed(spark: SparkSession, feed_dir: str, feed: str, key: str, table: str,

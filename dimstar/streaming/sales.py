@@ -63,8 +63,8 @@ def hourly_store_sales_stream(spark: SparkSession, feed_dir: str, products: Data
                     F.sum(F.when(ok, F.col("amount").cast("decimal(10,2)"))).cast("decimal(18,2)").alias("revenue"))
                .select("store_code", F.col("w.start").alias("window_start"), "lines", "revenue"))
 
-    def emit(batch: DataFrame, _id: int) -> None:
-        wh.append("hourly_store_sales", batch.filter(F.col("lines") > 0))
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        wh.append("hourly_store_sales", batch.filter(F.col("lines") > 0), label=f"batch {batch_id}")
 
     run_available(windows.writeStream.outputMode("append")
                   .foreachBatch(once_per_batch(wh, "hourly_store_sales", emit)), wh, "hourly_store_sales")

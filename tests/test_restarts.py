@@ -31,20 +31,23 @@ def test_events_recorded_later_in_a_loaded_period(spark, data_dir, tmp_path):
 
 def test_held_events_survive_a_stop_while_they_are_written(spark):
     warehouse = Warehouse(spark)
-    warehouse.swap("held", spark.range(3))
+    warehouse.replace("held", spark.range(3))
     # A stop leaves a folder whose audit row was never written.
-    spark.range(1).write.parquet(f"{warehouse.path('held')}/v1")
+    spark.range(1).write.parquet(f"{warehouse.path('held')}/_load=1")
     again = Warehouse(spark, run_id=warehouse.run_id)
     assert again.current("held", spark.range(1).schema).count() == 3
-    again.swap("held", spark.range(5))
+    again.replace("held", spark.range(5))
     assert again.current("held", spark.range(1).schema).count() == 5
 
 
-def test_data_without_an_audit_row_counts(spark):
+def test_first_write_that_stopped_is_done_again(spark):
     warehouse = Warehouse(spark)
     assert not warehouse.exists("lines")
-    spark.range(2).write.parquet(warehouse.path("lines"))
-    assert Warehouse(spark, run_id=warehouse.run_id).exists("lines")
+    spark.range(2).write.parquet(f"{warehouse.path('lines')}/_load=1")
+    again = Warehouse(spark, run_id=warehouse.run_id)
+    assert not again.exists("lines")
+    again.append("lines", spark.range(4))
+    assert again.read("lines").count() == 4
 
 
 def test_product_keys_stay_when_master_rows_arrive(spark, data_dir, tmp_path):
