@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dimstar.functions import clean_code, sum_cents
 from dimstar.operators.changes import apply_changes, diff_states, effective_changes
+from dimstar.operators.groups import linked_groups, with_group_values
 from dimstar.operators.keys import assign_keys
 from dimstar.operators.merge import upsert
 from dimstar.operators.scd import (
@@ -194,3 +195,17 @@ def conformed_customer_dimension(spark: SparkSession, source_dir: str) -> DataFr
     return (members.groupBy(KEY).agg(best.alias("_b"))
             .select(KEY, F.col("_b.source_rank").cast("int").alias("source_rank"),
                     F.col("_b.state").alias("state"), F.col("_b.segment").alias("segment")))
+
+
+def customer_match_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers that ever had an email address in common, directly or through others, under one master.
+
+    The master is the smallest id of the group. Addresses are compared trimmed and in lower case; NULL and
+    blank ones match nothing. Deleted customers take part.
+    """
+    changes = Feeds(spark, source_dir).customer_changes
+    email = F.lower(F.trim("email"))
+    members = changes.select(KEY, F.when(email != "", email).alias("email"))
+    groups = linked_groups(members, KEY, "email", "master_id")
+    sized = with_group_values(groups, "master_id", KEY, {"group_size": (F.count("*"), F.sum("group_size"))})
+    return sized.select(KEY, "master_id", "group_size")
