@@ -45,11 +45,17 @@ def range_bucket(df: DataFrame, cols: list[Column], buckets: int | None = None,
     (from ``range_bounds`` over the same kind of key) skips the sampling."""
     fields = df.select(*cols).schema.fields
     key_value = F.struct(*cols)
-    bucket = F.lit(0)
-    for b in (bounds if bounds is not None else range_bounds(df, cols, buckets)):
-        literal = F.struct(*[F.lit(b[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
-        bucket = bucket + (key_value >= literal).cast("int")
-    return bucket
+    bounds = bounds if bounds is not None else range_bounds(df, cols, buckets)
+
+    def search(low: int, high: int) -> Column:
+        """Halve the ranges from ``low`` to ``high`` with each comparison."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        bound = F.struct(*[F.lit(bounds[middle][i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+        return F.when(key_value >= bound, search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(bounds))
 
 
 def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: int = 0,

@@ -1,5 +1,5 @@
-"""Ordered neighbours within a key (lag and lead) that stay balanced when one
-key holds a large share of the rows."""
+"""Ordered neighbours within a key (lag and lead), running totals and the latest
+earlier event, balanced also when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -73,3 +73,36 @@ def running_totals_within(df: DataFrame, key: str, order: list[str], values: dic
         carried = F.when(F.col(key) == F.col("_first"), F.col(f"_carry_{o}")).otherwise(F.lit(0))
         out = out.withColumn(o, F.sum(c).over(running) + carried)
     return out.drop("_rb", "_first", *[f"_carry_{o}" for o in values])
+
+
+def with_latest_event(facts: DataFrame, events: DataFrame, key: str, at: str, event_at: str, event_order: str,
+                      columns: list[str], buckets: int | None = None) -> DataFrame:
+    """Add ``columns`` of the latest event of the fact's ``key`` at or before its time ``at``.
+
+    Of events at the same ``event_at`` the one with the highest ``event_order`` counts. Facts without
+    such an event, or with a NULL key or time, get NULLs. Events need no validity intervals: both tables
+    are laid out in one order of (key, time) and split into value ranges, so that a busy key spans many
+    of them. Within a range each fact takes the last event above it; the first facts of a range take
+    theirs from a table with the last event of each range.
+    """
+    payload = F.struct(F.col(key).alias("k"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    usable = F.col(key).isNotNull() & F.col(event_at).isNotNull()
+    above = events.where(usable).select(
+        F.col(key).alias("_k"), F.col(event_at).alias("_t"), F.col(event_order).alias("_o"),
+        payload.alias("_event"), F.lit(None).cast(facts.select(F.struct("*")).schema[0].dataType).alias("_fact"))
+    below = facts.select(
+        F.col(key).alias("_k"), F.col(at).alias("_t"), F.lit(None).cast(events.schema[event_order].dataType).alias("_o"),
+        F.lit(None).cast(above.schema["_event"].dataType).alias("_event"), F.struct("*").alias("_fact"))
+    # Facts come after the events of the same instant.
+    order = [F.col("_k"), F.col("_t"), F.col("_fact").isNotNull().alias("_is_fact"), F.col("_o")]
+    rows = above.unionAll(below)
+    rows = rows.withColumn("_rb", range_bucket(rows, order, buckets))
+    within = Window.partitionBy("_rb").orderBy(*[c.asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    lasts = rows.groupBy("_rb").agg(F.max_by("_event", F.when(F.col("_event").isNotNull(), F.struct(*order))).alias("_last"))
+    earlier = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    handed = lasts.select("_rb", F.last("_last", ignorenulls=True).over(earlier).alias("_handed"))
+    found = (rows.withColumn("_found", F.last("_event", ignorenulls=True).over(within)).where("_fact is not null")
+             .join(F.broadcast(handed), "_rb").withColumn("_found", F.coalesce("_found", "_handed")))
+    same = F.col("_found.k") == F.col("_k")
+    dated = F.col("_t").isNotNull()
+    return found.select("_fact.*", *[F.when(same & dated, F.col(f"_found.v{i}")).alias(c) for i, c in enumerate(columns)])

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimstar.functions import clean_code, month_key, sum_cents, title_words, utc_date, week_key
+from dimstar.functions import clean_code, money, month_key, sum_cents, title_words, utc_date, week_key
 from dimstar.operators.measures import rates_in_force
+from dimstar.operators.ordering import with_latest_event
 from dimstar.operators.quality import grain_violations
 from dimstar.operators.star import Star, cube, hierarchy_rollup, star_query
 from dimstar.plans.cleansing import accepted_lines
@@ -193,3 +194,26 @@ def sales_multi_currency(spark: SparkSession, source_dir: str, home: str = "ALD"
         F.sum("day_revenue").cast("decimal(18,2)").alias("local_revenue"),
         F.when(F.count_if(F.col("rate").isNull()) > 0, F.lit(None).cast("double"))
          .otherwise(F.sum(F.col("day_revenue").cast("double") * F.col("rate"))).alias("ald_revenue"))
+
+
+def sales_gross_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin by month and category, each sale costed at its product's latest receipt until then.
+
+    A receipt in any store counts, the one with the highest id where several share an instant. Lines sold
+    before the first receipt with a cost are counted as ``uncosted_lines`` and left out of the sums.
+    """
+    from dimstar.plans.inventory import accepted_moves
+    f, lines = _accepted(spark, source_dir)
+    receipts = accepted_moves(f.stock_moves, f.products, f.stores).where("move_type = 'receipt' and unit_cost is not null")
+    sold = lines.select("product_code", "sold_at", "quantity", money("amount").alias("amount"))
+    received = receipts.select("product_code", "moved_at", "move_id", money("unit_cost").alias("unit_cost"))
+    costed = with_latest_event(sold, received, "product_code", "sold_at", "moved_at", "move_id", ["unit_cost"])
+    categories = f.products.select(clean_code("product_code").alias("product_code"), title_words("category").alias("category"))
+    has_cost = F.col("unit_cost").isNotNull()
+    total = lambda value: F.coalesce(F.sum(F.when(has_cost, value)), F.lit(0)).cast("decimal(18,2)")
+    sums = costed.join(categories, "product_code").groupBy(month_key(utc_date("sold_at")).alias("month"), "category").agg(
+        total(F.col("amount")).alias("revenue"), total(F.col("quantity") * F.col("unit_cost")).alias("cost"),
+        F.count_if(~has_cost).alias("uncosted_lines"))
+    margin = (F.col("revenue") - F.col("cost")).cast("decimal(18,2)")
+    ratio = F.when(F.col("revenue") != 0, margin.cast("double") / F.col("revenue").cast("double"))
+    return sums.select("month", "category", "revenue", "cost", margin.alias("gross_margin"), ratio.alias("margin_ratio"), "uncosted_lines")

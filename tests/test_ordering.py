@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dimstar.operators.ordering import shift_within
+from dimstar.operators.keys import range_bucket
+from dimstar.operators.ordering import shift_within, with_latest_event
 
 
 def test_shift_matches_window(spark):
@@ -50,3 +51,30 @@ def test_sessions_balanced_match_single_pass(spark):
     want = (df.groupBy("u", F.session_window("ts", gap_window(30)))
             .agg(F.min("ts").alias("s"), F.max("ts").alias("e"), F.count(F.lit(1)).alias("n"), F.sum("v").alias("t")))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.drop("session_window").collect())
+
+
+def test_latest_event_matches_a_search(spark):
+    import random
+    draw = random.Random(6)
+    # One key holds most rows; instants repeat, within events and between events and facts.
+    key = lambda: draw.choice(["hot"] * 8 + ["a", "b", "quiet", None])
+    events = [(key(), draw.choice([None, *range(400)]), i, None if i % 9 == 0 else i * 10) for i in range(900)]
+    facts = [(i, key() if i % 50 else "unknown", draw.choice([None, *range(-5, 410)])) for i in range(1500)]
+    want = {}
+    for i, k, t in facts:
+        before = [e for e in events if k is not None and t is not None and e[0] == k and e[1] is not None and e[1] <= t]
+        want[i] = max(before, key=lambda e: (e[1], e[2]))[2:] if before else (None, None)
+    events = spark.createDataFrame(events, "k string, at int, id int, cost int").withColumn("event", F.col("id"))
+    facts = spark.createDataFrame(facts, "fact int, k string, t int").repartition(4)
+    for buckets in (1, 12, 300):
+        got = with_latest_event(facts, events, "k", "t", "at", "id", ["event", "cost"], buckets=buckets).collect()
+        assert len(got) == len(want) and {r.fact: (r.event, r.cost) for r in got} == want
+    nothing = with_latest_event(facts, events.limit(0), "k", "t", "at", "id", ["cost"])
+    assert nothing.where("cost is null").count() == 1500
+
+
+def test_many_ranges_need_few_comparisons(spark):
+    df = spark.range(4000)
+    bounds = [(i,) for i in range(3, 4000, 4)]
+    ranged = df.select("id", range_bucket(df, [F.col("id")], bounds=bounds).alias("r"))
+    assert ranged.where("r != floor((id + 1) / 4)").isEmpty()
