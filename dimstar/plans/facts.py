@@ -29,7 +29,7 @@ def transaction_fact(lines: DataFrame, dim_product: DataFrame, dim_store: DataFr
         money("amount").alias("sales_amount"))
 
 
-def _dims(f: Feeds) -> tuple[DataFrame, DataFrame]:
+def dimension_keys(f: Feeds) -> tuple[DataFrame, DataFrame]:
     return (product_dimension(f.products).select("product_key", "product_code"),
             store_dimension(f.stores).select("store_key", "store_code"))
 
@@ -39,7 +39,7 @@ def sales_transaction_fact_load(spark: SparkSession, source_dir: str, warehouse:
     ensure_utc(spark)
     f = Feeds(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    dim_product, dim_store = _dims(f)
+    dim_product, dim_store = dimension_keys(f)
     screened = screen_lines(f.pos_lines, f.products, f.stores)
     wh.append_new("fact_sales_quarantine", screened.filter(F.size("reasons") > 0), ["line_id"])
     fact = transaction_fact(accepted_lines(f.pos_lines, f.products, f.stores), dim_product, dim_store)
@@ -52,7 +52,7 @@ def sales_daily_fact_load(spark: SparkSession, source_dir: str, warehouse: Wareh
     ensure_utc(spark)
     f = Feeds(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    dim_product, dim_store = _dims(f)
+    dim_product, dim_store = dimension_keys(f)
     lines = accepted_lines(f.pos_lines, f.products, f.stores)
     keyed = resolve_keys(lines, dim_product, "product_code", "product_key", on_missing="drop")
     keyed = resolve_keys(keyed, dim_store, "store_code", "store_key", on_missing="drop")
@@ -95,7 +95,7 @@ def sales_incremental_load(spark: SparkSession, source_dir: str, warehouse: Ware
     batches = [] if last is None else list(range(last + 1))
     if max_batches is not None:
         batches = batches[:max_batches]
-    dim_product, dim_store = _dims(f)
+    dim_product, dim_store = dimension_keys(f)
     for b in batches:
         order = ranked.filter(F.col("batch") == b).select("source_file", "file_rank")
         raw = f.pos_lines.join(F.broadcast(order), "source_file")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -82,6 +83,10 @@ class Warehouse:
         """Whether a write to the table was completed."""
         return table in self._committed()
 
+    def version(self, table: str) -> int:
+        """The number of the table's latest version."""
+        return self._committed()[table][-1].version
+
     def current(self, table: str, schema: T.StructType) -> DataFrame:
         """The table, or no rows before its first write."""
         return self.read(table, schema) if self.exists(table) else self.spark.createDataFrame([], schema)
@@ -134,12 +139,15 @@ class Warehouse:
         return self.append(table, df, partition_by)
 
     def overwrite_partitions(self, table: str, df: DataFrame, partition_by: list[str],
-                             operation: str = OVERWRITE_PARTITIONS) -> int:
-        """Replace only the partitions that ``df`` has rows for. It may be computed from the table itself."""
-        return self._write(table, df, operation, partition_by, replaces_partitions=True)
+                             operation: str = OVERWRITE_PARTITIONS, emptied: DataFrame | None = None) -> int:
+        """Replace only the partitions that ``df`` has rows for. It may be computed from the table itself.
+
+        Partitions that ``emptied`` names lose their old rows also where ``df`` brings no new ones.
+        """
+        return self._write(table, df, operation, partition_by, replaced=[df.limit(0) if emptied is None else emptied])
 
     def _write(self, table: str, df: DataFrame, operation: str, partition_by: list[str] | None,
-               adds: bool = True, replaces_partitions: bool = False, label: str | None = None) -> int:
+               adds: bool = True, replaced: list[DataFrame] | None = None, label: str | None = None) -> int:
         writes = self._committed().get(table, [])
         # Numbered by time, so that the rows of an unfinished write never share a folder with others.
         now = dt.datetime.now(dt.timezone.utc)
@@ -154,8 +162,9 @@ class Warehouse:
         row = Row(*AUDIT_SCHEMA.names)(
             table, len(writes), operation, int(obs.get.get("rows", 0)), now, self.run_id, load,
             T.StructType(fields).json(), adds, partition_by, None, label)
-        if replaces_partitions:
-            held = self._rows(table, [row]).select(_partition(partition_by).alias("p")).distinct().collect()
+        if replaced:
+            names = [rows.select(_partition(partition_by).alias("p")) for rows in [self._rows(table, [row]), *replaced]]
+            held = reduce(DataFrame.unionAll, names).distinct().collect()
             row = Row(**{**row.asDict(), "replaced_partitions": [r.p for r in held]})
         self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(AUDIT_TABLE))
         self._writes.setdefault(table, []).append(row)

@@ -70,7 +70,7 @@ def customer_history_stream(spark: SparkSession, feed_dir: str, warehouse: Wareh
             kept = (wh.read(HISTORY).join(touched.select("bucket").distinct(), "bucket", "left_semi")
                     .join(touched.select("customer_id"), "customer_id", "left_anti"))
             rebuilt = kept.unionByName(rebuilt.select(*kept.columns))
-            wh.overwrite_partitions(HISTORY, rebuilt, ["bucket"], operation="MERGE")
+            wh.overwrite_partitions(HISTORY, rebuilt, ["bucket"], operation="MERGE", emptied=touched)
         else:
             wh.replace(HISTORY, rebuilt, partition_by=["bucket"])
 
