@@ -67,7 +67,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(documents: DataFrame, sketch_bits: int) -> DataFrame:
-    """(region, node, size) for regions that hold several different sets."""
+    """(region, node, size) for regions that hold several different sets, stored."""
     shingles = lambda batch: (_Sets(texts).key for _, texts in slices(batch["text"]))
     levels = documents.sparkSession.sparkContext.broadcast(sketch_levels(documents.select("text"), shingles, (2, COMMON), sketch_bits))
     buckets = bucket_count(documents.sparkSession)
@@ -98,7 +98,9 @@ def _regions(documents: DataFrame, sketch_bits: int) -> DataFrame:
         return pa.table({"region": region[shared].view(np.int64), "node": node[shared].view(np.int64), "size": size[shared].astype(np.int64)})
 
     types = {"region": np.uint64, "node": np.uint64, "size": np.uint32}
-    return packed_exchange(documents.select("text"), send, types, receive, "region long, node long, size long")
+    regions = stored(packed_exchange(documents.select("text"), send, types, receive, "region long, node long, size long"))
+    levels.destroy()
+    return regions
 
 
 def _distinct(region: np.ndarray, node: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,7 +186,7 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     described = stored(documents.mapInArrow(_described, "doc_id long, n_shingles long, node long, profile binary"))
     documents = documents.where("doc_id is not null")
-    regions = stored(_regions(documents, sketch_bits))
+    regions = _regions(documents, sketch_bits)
     empty = documents.sparkSession.createDataFrame([], "a long, b long")
     nodes = described.select("node", "profile").dropDuplicates(["node"])
 
@@ -229,7 +231,9 @@ def _sets_of(documents: DataFrame, pairs: DataFrame) -> DataFrame:
                     found.setdefault(int(sets.node[i].view(np.int64)), sets.key[sets.bounds[i] : sets.bounds[i + 1]].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], names=["node", "shingles"])
 
-    return stored(documents.select("text").mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]))
+    found = stored(documents.select("text").mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]))
+    wanted.destroy()
+    return found
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

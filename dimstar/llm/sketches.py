@@ -10,6 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimstar.llm.storage import stored
+
 RANGE_BITS = 22
 MERGE_FAN_IN = 256
 MOST_HELD = 1 << 22
@@ -96,7 +98,8 @@ def sketch_levels(
     merged = sketches.groupBy("bucket", "part").applyInArrow(merge, _SCHEMA)
     bitmaps = np.zeros((len(levels), 1 << bits >> 3), np.uint8)
     step = 1 << inner >> 3
-    for row in merged.groupBy("bucket").applyInArrow(finish, _SCHEMA).collect():
+    # One range after another, so that the driver holds the bitmaps once and not their rows as well.
+    for row in stored(merged.groupBy("bucket").applyInArrow(finish, _SCHEMA)).toLocalIterator():
         bitmaps[:, row.bucket * step : (row.bucket + 1) * step] = np.frombuffer(row.cells, np.uint8).reshape(len(levels), -1)
     return bitmaps
 
