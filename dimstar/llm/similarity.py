@@ -18,7 +18,10 @@ from dimstar.llm.words import mix, run_keys, slices, split_words
 SHINGLE_WORDS = 5
 COMMON = 5
 """Shingles that may occur this often come last among a document's pivots."""
-PROFILE = 128
+PROFILE, BRIEF = 128, 32
+"""Parts into which shingles fall by key, to compare sets by how many each has in every part."""
+COMPARED = 1 << 18
+"""Pairs whose brief profiles are compared together."""
 MORE_PIVOTS = 63
 """Pivots of the second round in a region; each later round takes eight times as many."""
 
@@ -59,10 +62,12 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, texts in slices(batch["text"]):
             sets = _Sets(texts)
-            profiles = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * PROFILE), len(texts), [None, pa.py_buffer(_profiles(sets))])
+            profiles = _profiles(sets)
+            brief = np.minimum(profiles.reshape(len(texts), BRIEF, -1).sum(axis=2), 65535).astype(np.uint16)
+            fixed = lambda rows: pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows[0].nbytes), len(texts), [None, pa.py_buffer(rows)]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(at, len(texts)), pa.array(sets.size), pa.array(sets.node.view(np.int64)), profiles.cast(pa.binary())],
-                names=["doc_id", "n_shingles", "node", "profile"],
+                [batch["doc_id"].slice(at, len(texts)), pa.array(sets.size), pa.array(sets.node.view(np.int64)), fixed(profiles), fixed(brief)],
+                names=["doc_id", "n_shingles", "node", "profile", "brief"],
             )
 
 
@@ -111,7 +116,7 @@ def _distinct(region: np.ndarray, node: np.ndarray, size: np.ndarray) -> tuple[n
 
 
 def _pairs(regions: DataFrame, first: int, count: int) -> DataFrame:
-    """Pairs of nodes in one region with different labels, of which one is a pivot.
+    """Pairs of nodes in one region with different labels, of which one is a pivot, and whose brief profiles are close.
 
     A region's nodes have a fixed order; pivots are the ones from ``first`` on, and each meets those after it.
     """
@@ -121,6 +126,7 @@ def _pairs(regions: DataFrame, first: int, count: int) -> DataFrame:
         region, node, size, label = (table[name].to_numpy() for name in ("region", "node", "size", "label"))
         order = np.lexsort((node, region))
         region, node, size, label = region[order], node[order], size[order], label[order]
+        brief = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint16).reshape(-1, BRIEF)[order]
         opens = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
         sizes = np.diff(np.append(opens, len(region)))
         start, place = np.repeat(opens, sizes), np.arange(len(region)) - np.repeat(opens, sizes)
@@ -132,8 +138,12 @@ def _pairs(regions: DataFrame, first: int, count: int) -> DataFrame:
                 break
             own = start[other] + pivot
             small, large = np.minimum(size[own], size[other]), np.maximum(size[own], size[other])
-            met = (label[own] != label[other]) & (5 * small >= 4 * large)
-            found.append(np.stack([node[own[met]], node[other[met]]], axis=1))
+            met = np.flatnonzero((label[own] != label[other]) & (5 * small >= 4 * large))
+            for part in np.split(met, range(COMPARED, len(met), COMPARED)):
+                left, right = own[part], other[part]
+                apart = np.abs(brief[left].astype(np.int32) - brief[right]).sum(axis=1)
+                close = 9 * apart <= size[left] + size[right]
+                found.append(np.stack([node[left[close]], node[right[close]]], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -184,11 +194,11 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     doc_id link with nothing and have a null component_id. Other columns are left out.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    described = stored(documents.mapInArrow(_described, "doc_id long, n_shingles long, node long, profile binary"))
+    described = stored(documents.mapInArrow(_described, "doc_id long, n_shingles long, node long, profile binary, brief binary"))
     documents = documents.where("doc_id is not null")
     regions = _regions(documents, sketch_bits)
     empty = documents.sparkSession.createDataFrame([], "a long, b long")
-    nodes = described.select("node", "profile").dropDuplicates(["node"])
+    nodes = described.select("node", "profile", "brief").dropDuplicates(["node"])
 
     links, labels = empty, empty.toDF("node", "label")
     first, count = 0, 1
@@ -203,7 +213,7 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
                 break
             regions = known.drop("label")
             nodes = stored(nodes.join(regions.select("node").distinct(), "node", "left_semi"))
-        pairs = _pairs(known, first, count)
+        pairs = _pairs(known.join(nodes.select("node", "brief"), "node"), first, count)
         close = stored(_beside(pairs, nodes, "profile").mapInArrow(_may_link, "a long, b long"))
         found = stored(_beside(close, _sets_of(documents, close), "shingles").mapInArrow(_linked, "a long, b long")) if not close.isEmpty() else close
         if not found.isEmpty():

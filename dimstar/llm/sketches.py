@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,8 +11,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimstar.llm.storage import stored
-
 RANGE_BITS = 22
 MERGE_FAN_IN = 256
 MOST_HELD = 1 << 22
@@ -92,15 +91,15 @@ def sketch_levels(
     def finish(table: pa.Table) -> pa.Table:
         total = counts(table)
         bitmap = np.packbits(np.stack([total >= level for level in levels]), axis=1, bitorder="little")
-        return pa.table({"bucket": table["bucket"][:1], "cells": pa.array([bitmap.tobytes()], pa.binary())})
+        return pa.table({"bucket": table["bucket"][:1], "cells": pa.array([zlib.compress(bitmap.tobytes(), 1)], pa.binary())})
 
     sketches = frame.mapInArrow(build, _SCHEMA).withColumn("part", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
     merged = sketches.groupBy("bucket", "part").applyInArrow(merge, _SCHEMA)
     bitmaps = np.zeros((len(levels), 1 << bits >> 3), np.uint8)
     step = 1 << inner >> 3
     # One range after another, so that the driver holds the bitmaps once and not their rows as well.
-    for row in stored(merged.groupBy("bucket").applyInArrow(finish, _SCHEMA)).toLocalIterator():
-        bitmaps[:, row.bucket * step : (row.bucket + 1) * step] = np.frombuffer(row.cells, np.uint8).reshape(len(levels), -1)
+    for row in merged.groupBy("bucket").applyInArrow(finish, _SCHEMA).toLocalIterator():
+        bitmaps[:, row.bucket * step : (row.bucket + 1) * step] = np.frombuffer(zlib.decompress(row.cells), np.uint8).reshape(len(levels), -1)
     return bitmaps
 
 
