@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimstar.functions import clean_code, date_key, money, utc_date
-from dimstar.operators.accumulating import combine_times, milestone_times, order_snapshot_columns
+from dimstar.operators.accumulating import combine_times, join_roles, lag_days, milestone_times, order_snapshot_columns, status_of
 from dimstar.operators.dimensions import date_dimension
 from dimstar.operators.measures import allocate
+from dimstar.operators.merge import When, merge
 from dimstar.session import ensure_utc
 from dimstar.sources import Feeds, Warehouse
 
@@ -159,6 +160,55 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse: Wareh
     return publish_snapshot(wh, f.order_headers)
 
 
+def merge_milestones(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """Snapshot rows after newly recorded events: matched orders are updated, none is inserted.
+
+    A milestone sets its own date and lag and moves the status on, never back; of a milestone that both
+    sides hold the earlier date counts. So merging the same events again changes nothing. ``updated``
+    tells which rows differ from before.
+    """
+    times = milestone_times(events, "order_id", "milestone", "event_at", MILESTONES)
+    batch = times.select("order_id", *[date_key(utc_date(f"{m}_at")).alias(m) for m in MILESTONES])
+    dated = [m for m in MILESTONES if m != "cancelled"]
+    key = {m: F.least(f"date_{m}_key", f"src_{m}") for m in dated}
+    day = {m: F.to_date(key[m].cast("string"), "yyyyMMdd") for m in dated}
+    reached = {m: key[m].isNotNull() for m in dated}
+    reached["cancelled"] = F.col("src_cancelled").isNotNull() | (F.col("order_status") == "cancelled")
+    lags = {"days_to_payment": "paid", "days_to_ship": "shipped", "days_to_deliver": "delivered"}
+    values = {f"date_{m}_key": key[m] for m in dated} | {lag: lag_days(day["ordered"], day[m]) for lag, m in lags.items()}
+    values["order_status"] = status_of(reached, ["delivered", "shipped", "paid", "cancelled"], "ordered")
+    row = F.struct(*SNAPSHOT_COLUMNS)
+    merged = merge(snapshot.select(*SNAPSHOT_COLUMNS, row.alias("before")), batch, ["order_id"], [When(values)], check_unique=False)
+    return merged.select(*SNAPSHOT_COLUMNS, (~row.eqNullSafe(F.col("before"))).alias("updated"))
+
+
+def order_milestone_merge(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                          cutoff: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Merge the milestones recorded from ``cutoff`` on into the snapshot as it was then; writes ``fact_order_fulfilment``."""
+    ensure_utc(spark)
+    wh = warehouse or Warehouse(spark)
+    wh.replace(SNAPSHOT_TABLE, order_fulfilment_as_of(spark, source_dir, cutoff))
+    recorded = clean_events(Feeds(spark, source_dir).order_events.where(F.col("recorded_at") >= F.lit(cutoff)))
+    wh.replace(SNAPSHOT_TABLE, merge_milestones(wh.read(SNAPSHOT_TABLE), recorded), operation="MERGE")
+    return wh.read(SNAPSHOT_TABLE)
+
+
+def order_fulfilment_weekdays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by the weekdays on which they were placed, paid, shipped and delivered.
+
+    One date dimension is joined in four roles; a milestone not reached has a NULL weekday.
+    """
+    snap = order_snapshot(spark, source_dir)
+    roles = ["ordered", "paid", "shipped", "delivered"]
+    keys = [f"date_{role}_key" for role in roles]
+    first, last = snap.agg(F.min(F.least(*keys)), F.max(F.greatest(*keys))).first()
+    iso = lambda key: f"{key // 10000:04}-{key // 100 % 100:02}-{key % 100:02}"
+    dates = date_dimension(spark, *map(iso, (first or 19700101, last or 19700101))).select("date_key", F.col("day_of_week").alias("day"))
+    joined = join_roles(snap, dates, "date_key", {key: f"{role}_" for key, role in zip(keys, roles)})
+    return joined.groupBy(*[f"{role}_day" for role in roles]).agg(
+        F.count("*").alias("orders"), F.avg("days_to_deliver").alias("avg_days_to_deliver"))
+
+
 def order_lag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per status with average stage durations (NULL lags skipped)."""
     snap = order_snapshot(spark, source_dir)

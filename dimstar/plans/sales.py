@@ -217,3 +217,49 @@ def sales_gross_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     margin = (F.col("revenue") - F.col("cost")).cast("decimal(18,2)")
     ratio = F.when(F.col("revenue") != 0, margin.cast("double") / F.col("revenue").cast("double"))
     return sums.select("month", "category", "revenue", "cost", margin.alias("gross_margin"), ratio.alias("margin_ratio"), "uncosted_lines")
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers first seen in a quarter buy again in each later quarter.
+
+    A customer's distinct quarters are gathered in one aggregation; there are no more of them than the
+    calendar has, however often the customer buys.
+    """
+    _, lines = _accepted(spark, source_dir)
+    quarter = F.year(utc_date("sold_at")) * 4 + F.quarter(utc_date("sold_at")) - 1
+    seen = lines.where("customer_id is not null").groupBy("customer_id").agg(F.collect_set(quarter).alias("quarters"))
+    first = F.array_min("quarters")
+    active = seen.select(first.alias("cohort"), F.explode(F.transform("quarters", lambda q: q - first)).alias("quarters_since"))
+    counts = active.groupBy("cohort", "quarters_since").agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("quarters_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        F.floor(F.col("cohort") / 4).cast("int").alias("cohort_year"), (F.col("cohort") % 4 + 1).cast("int").alias("cohort_quarter"),
+        "quarters_since", "customers", (F.col("customers") / size).alias("retention"))
+
+
+def product_pairs(items: DataFrame, basket: str, product: str, piece: int = 200) -> DataFrame:
+    """How many baskets hold each two products, from distinct (``basket``, ``product``) rows.
+
+    Each basket becomes one sorted list, so lines are never joined with lines. Lists longer than ``piece``
+    are cut, and every two pieces are paired by a task of their own: a very large basket stalls none.
+    """
+    baskets = items.groupBy(basket).agg(F.sort_array(F.collect_list(product)).alias("held")).where(F.size("held") > 1)
+    pieces = F.transform(F.sequence(F.lit(1), F.size("held"), F.lit(piece)), lambda start: F.slice("held", start, piece))
+    left = baskets.select(basket, F.posexplode(pieces).alias("i", "left"), pieces.alias("pieces"))
+    both = left.select(basket, "i", "left", F.posexplode(F.slice("pieces", F.col("i") + 1, F.size("pieces"))).alias("j", "right"))
+    spread = both.repartition(basket, "i", "j").select(F.explode("left").alias("product_a"), "right")
+    pairs = spread.select("product_a", F.explode("right").alias("product_b")).where("product_a < product_b")
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("receipts_together"))
+
+
+def basket_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together on one receipt, and how much more often than by chance (``lift``)."""
+    _, lines = _accepted(spark, source_dir)
+    items = lines.where("quantity > 0").select("txn_id", "product_code").distinct()
+    receipts = items.select("txn_id").distinct().count()
+    held = items.groupBy("product_code").agg(F.count("*").alias("n"))
+    of = lambda side: held.select(F.col("product_code").alias(f"product_{side}"), F.col("n").alias(f"receipts_{side}"))
+    pairs = product_pairs(items, "txn_id", "product_code").join(of("a"), "product_a").join(of("b"), "product_b")
+    chance = F.col("receipts_a").cast("double") * F.col("receipts_b")
+    return pairs.select("product_a", "product_b", "receipts_together", "receipts_a", "receipts_b",
+                        (F.col("receipts_together").cast("double") * receipts / chance).alias("lift"))
