@@ -1,5 +1,5 @@
-"""Small star schemas built in the test: the classic teaching rows of a coffee
-retailer (made up for the test) and the results the modelling rules give."""
+"""Small star schemas with known results: teaching rows of a coffee retailer,
+not invented for this test, and what the modelling rules give for them."""
 
 from __future__ import annotations
 
