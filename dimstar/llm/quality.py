@@ -94,8 +94,17 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: float = 0.
 
 
 def fit_linear(text: np.ndarray, number: np.ndarray, target: np.ndarray, rounds: int = 300, sparsity: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic scorer for soft targets; the last one is the constant. Most weights end at 0."""
-    size, n = 1 << FEATURE_BITS, max(len(target), 1)
+    """Weights of a logistic scorer for soft targets; the last one is the constant. Most weights end at 0.
+
+    Without texts to learn from, nothing is known to be bad, and every text scores as good.
+    """
+    fitted = np.zeros((1 << FEATURE_BITS) + 1)
+    if not len(target):
+        fitted[-1] = -30
+        return fitted
+    # Features that no text has keep a weight of 0: only the others are fitted.
+    used, number = np.unique(number, return_inverse=True)
+    size, n = len(used), len(target)
     weights, ahead, constant, momentum = np.zeros(size), np.zeros(size), 0.0, 1.0
     frequency = np.bincount(number, minlength=size) / n
     step = 1 / (0.25 * np.maximum(frequency, 20 / n) * 8)
@@ -109,7 +118,8 @@ def fit_linear(text: np.ndarray, number: np.ndarray, target: np.ndarray, rounds:
         restart = (ahead - new) @ (new - weights) > 0
         ahead = new if restart else new + (momentum - 1) / following * (new - weights)
         weights, momentum = new, 1.0 if restart else following
-    return np.append(weights, constant)
+    fitted[used], fitted[-1] = weights, constant
+    return fitted
 
 
 @dataclass

@@ -56,3 +56,5 @@ def test_odd_rows(spark):
         assert len(rows) == 5
         assert all(r.keep and r.junk == 0 for r in rows[:3])
     assert score_quality(frame.limit(0), model).collect() == []
+    # Of the two models, the last learned from an empty table: it knows of nothing bad.
+    assert all(r.keep and r.junk < 0.01 and r.toxic < 0.01 for r in score_quality(frame, model).collect())
