@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 
@@ -12,8 +13,13 @@ from dimstar.llm.units import gather
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-#: The pre-tokenizer's split: contractions, letters, digits, other signs, white space.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pre-tokenizer's split: contractions, letters, digits, other signs, white space. White space that ends
+#: the text comes first, in a form that needs no backtracking.
+PATTERN = r"""\s++$|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Inside a text, the pattern steps back through white space character by character: too far for longer runs.
+_LONG_SPACE = re.compile(f"(?<!{_SPACE}){_SPACE}{{100000,}}")
 
 
 class ByteBPE:
@@ -31,17 +37,27 @@ class ByteBPE:
         vocabulary = {text: i for text, i in description["model"]["vocab"].items() if text not in special}
         ranks = {bytes(_BYTE_OF[c] for c in text): i for text, i in vocabulary.items()}
         self.library = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = tuple(special)
         self.sizes = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for text, i in [*ranks.items(), *((text.encode(), i) for text, i in special.items())]:
             self.sizes[i] = len(text)
 
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text. Long white space is encoded on its own, without its last character if a word follows."""
+        encode = lambda part: self.library.encode(part, allowed_special="all", disallowed_special=())
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            ids += encode(text[done : run.start()]) + encode(text[run.start() : end])
+            done = end
+        return ids + encode(text[done:])
+
     def encode_units(self, units: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of units, and their bounds. Units that follow a space are encoded as one long text."""
-        encode = lambda text: self.library.encode(text.decode(), allowed_special="all", disallowed_special=())
         following = [unit for unit, lead in zip(units, leads.tolist(), strict=True) if not lead]
-        joined = np.array(encode(b" " + b" ".join(following)) if following else [], np.uint32)
+        joined = np.array(self.encode((b" " + b" ".join(following)).decode()) if following else [], np.uint32)
         ends = np.cumsum(np.fromiter(map(len, following), np.int64, len(following)) + 1)
-        alone = [encode(units[i]) for i in np.flatnonzero(leads).tolist()]
+        alone = [self.encode(units[i].decode()) for i in np.flatnonzero(leads).tolist()]
         sizes = np.concatenate([np.diff(np.searchsorted(np.cumsum(self.sizes[joined]), ends, "right"), prepend=0), [len(ids) for ids in alone]])
         ids = np.concatenate([joined, *(np.array(ids, np.uint32) for ids in alone)])
         place = np.argsort(np.argsort(leads, kind="stable"), kind="stable")

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from dimstar.llm.byte_bpe import ByteBPE
 from dimstar.llm.packing import choose_cuts, pack_documents
 from dimstar.llm.token_counts import count_tokens
 
@@ -68,6 +69,19 @@ def test_pieces_hold_each_id_once(spark, size):
         assert padding < 0.02 * sum(used)
 
 
+def test_very_long_white_space():
+    from tokenizers import Tokenizer
+
+    file = tokenizer_file("byte_bpe_50k.json")
+    with open(file, "rb") as source:
+        encode = ByteBPE(source.read()).encode
+    library = Tokenizer.from_file(file)
+    for space in (" ", "\n", " \u3000"):
+        run = space * (2_000_000 // len(space))
+        for text in (run, f"a{run}", f"{run}b", f"a{run}b {run}!{run}<|endoftext|> c"):
+            assert encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_cuts_are_cheapest():
     draw = random.Random(1)
     for _ in range(200):
