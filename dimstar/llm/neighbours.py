@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +24,11 @@ _WEIGHTS = np.bitwise_count(_BY_WEIGHT.astype(np.uint64))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding as doubles) without vectors that are null, zero or not finite throughout.
-
-    Vectors whose length differs from the commonest one are left out too.
-    """
+    """(vec_id, embedding as doubles, its length as size) without vectors that are null, zero or not finite throughout."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (sizes.n if sizes else 0))
+    return rows.withColumn("size", F.size("embedding"))
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +107,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, radiu
     the exact cosine in double precision; ties go to the smaller vec_id. Where fewer than k codes of a block
     are within the radius, it is widened.
 
-    Returns query_id, rank (from 1), vec_id and score. Null, zero and non-finite vectors take no part.
+    Returns query_id, rank (from 1), vec_id and score. Null, zero and non-finite vectors take no part. Vectors
+    of different lengths have no cosine: each is compared with those of its own length. Equal rows count once.
     """
     rows, asked = usable_vectors(vectors), usable_vectors(queries)
     context = vectors.sparkSession.sparkContext
@@ -118,7 +116,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, radiu
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     stacked = lambda column: column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
-    model = context.broadcast(learn_rotation(stacked(sample["embedding"])))
+    by_size = {n: sample.filter(pc.equal(sample["size"], n)) for n in sample["size"].unique().to_pylist()}
+    models = context.broadcast({n: learn_rotation(stacked(part["embedding"])) for n, part in by_size.items()})
     n_rows, n_queries = rows.count(), asked.count()
     row_blocks, query_blocks = -(-n_rows // BLOCK_ROWS), max(1, -(-n_queries // BLOCK_QUERIES))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
@@ -129,14 +128,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, radiu
     def search(own: pa.Table, other: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(own) and len(other):
-            index = _Index(own["vec_id"].to_numpy(), stacked(own["embedding"]), model.value)
-            questions = stacked(other["embedding"])
-            for query_id, vector, code in zip(other["vec_id"].to_pylist(), questions, _codes(questions, model.value), strict=True):
+            vectors, questions = stacked(own["embedding"]), stacked(other["embedding"])
+            # A length too rare for the sample has a rotation for each of its blocks.
+            model = models.value.get(vectors.shape[1]) or learn_rotation(vectors)
+            index = _Index(own["vec_id"].to_numpy(), vectors, model)
+            for query_id, vector, code in zip(other["vec_id"].to_pylist(), questions, _codes(questions, model), strict=True):
                 ids, scores = index.nearest(query_id, vector, code, k, radius)
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-    keys = ["row_block", "query_block"]
+    keys = ["size", "row_block", "query_block"]
     found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from dimstar.llm import neighbours
 from dimstar.llm.neighbours import embedding_neighbours, nearest_neighbours
@@ -45,3 +46,17 @@ def test_odd_vectors(spark, monkeypatch):
     assert found[0].score == 1.0
     assert len(nearest_neighbours(frame, frame.where("vec_id = 0"), k=9).collect()) == 4
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("sampled", [20_000, 1])
+def test_vectors_of_several_lengths(spark, monkeypatch, sampled):
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", sampled)
+    draw = np.random.default_rng(4)
+    vectors = {i: draw.normal(size=(3, 8, 70)[i % 7 % 3]) for i in range(60)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    # The queries' commonest length is not that of the rows.
+    found = nearest_neighbours(frame, frame.where("size(embedding) = 70 or vec_id = 0"), k=100, radius=64).collect()
+    cosine = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+    expected = {(q, i): cosine(v, w) for q, v in vectors.items() if len(v) == 70 or q == 0
+                for i, w in vectors.items() if len(w) == len(v) and i != q}
+    assert {(r.query_id, r.vec_id): r.score for r in found} == pytest.approx(expected)
