@@ -69,6 +69,23 @@ def allocate(lines: DataFrame, group: list[str], order: list[str], weight: str,
             .drop("_w", "_c", "_t", "_rn", "_f", "_one"))
 
 
+def latest_layers(receipts: DataFrame, stock: DataFrame, key: str, order: list[str], quantity: str, on_hand: str,
+                  out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: how many units of each receipt are still in stock when the oldest leave first.
+
+    ``stock`` has one row per ``key`` with its units ``on_hand``; receipts of other keys are left out. The
+    units in stock are those received last, so a receipt keeps what later receipts don't cover. Running totals
+    are balanced over value ranges, also for a key with very many receipts. ``order`` must make the
+    receipts of a key unique, and quantities must be above 0.
+    """
+    running = running_totals_within(receipts, key, order, {"_through": quantity}, buckets)
+    received = receipts.groupBy(key).agg(F.sum(quantity).alias("_received"))
+    rows = running.join(stock.select(key, on_hand).join(received, key), key)
+    uncovered = F.col(on_hand) - (F.col("_received") - F.col("_through"))
+    units = F.greatest(F.lit(0), F.least(F.col(quantity), uncovered)).cast("long")
+    return rows.withColumn(out, units).drop("_through", "_received")
+
+
 def period_to_date(df: DataFrame, by: list[str], reset: list[str], order: str, measure: str,
                    out: str) -> DataFrame:
     """Running total of ``measure`` in ``order`` that restarts at each ``reset`` value."""

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstar.functions import clean_code, sum_cents
+from dimstar.functions import clean_code, money, sum_cents, utc_date
 from dimstar.operators.changes import apply_changes, diff_states, effective_changes
 from dimstar.operators.groups import linked_groups, with_group_values
 from dimstar.operators.keys import assign_keys
+from dimstar.operators.measures import rates_in_force
 from dimstar.operators.merge import upsert
+from dimstar.operators.ordering import shift_within
 from dimstar.operators.scd import (
     as_of_join, band, scd0, scd1, scd2_versions, scd3, with_current_values,
 )
@@ -209,3 +211,89 @@ def customer_match_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = linked_groups(members, KEY, "email", "master_id")
     sized = with_group_values(groups, "master_id", KEY, {"group_size": (F.count("*"), F.sum("group_size"))})
     return sized.select(KEY, "master_id", "group_size")
+
+
+def customer_master_merge(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge duplicate customers (see ``customer_match_groups``) into one master record with all their purchases.
+
+    Each detail is the latest one that any of the group's records ever had, so records fill each other's gaps
+    and a deletion wipes nothing. Writes the masters to ``dim_customer_master`` and the master of every
+    customer to ``customer_master_map``.
+    """
+    ensure_utc(spark)
+    f = Feeds(spark, source_dir)
+    wh = warehouse or Warehouse(spark)
+    wh.replace("customer_master_map", customer_match_groups(spark, source_dir))
+    members = wh.read("customer_master_map")
+    changes = f.customer_changes.join(members, KEY)
+    latest = lambda c: F.max_by(c, F.when(F.trim(c) != "", F.struct("changed_at", "change_id"))).alias(c)
+    details = ["full_name", "email", "city", "state", "segment", "loyalty_tier"]
+    masters = changes.groupBy("master_id").agg(F.max("group_size").alias("group_size"), *[latest(c) for c in details])
+
+    def purchases(rows: DataFrame, number: str, out: str) -> DataFrame:
+        """Distinct purchases per master; a receipt may name several customers of a group."""
+        mine = rows.where(F.col(KEY).isNotNull()).select(KEY, number).distinct().join(members, KEY)
+        return mine.select("master_id", number).distinct().groupBy("master_id").agg(F.count("*").alias(out))
+
+    merged = (masters.join(purchases(accepted_lines(f.pos_lines, f.products, f.stores), "txn_id", "receipts"), "master_id", "left")
+              .join(purchases(f.order_headers, "order_id", "web_orders"), "master_id", "left")
+              .fillna(0, ["receipts", "web_orders"]))
+    wh.replace("dim_customer_master", merged)
+    return wh.read("dim_customer_master")
+
+
+def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who moved from one segment to another, per quarter of the move.
+
+    Segments are compared trimmed and in lower case; having none is a segment too. A customer's first
+    version is no move.
+    """
+    versions = type2_versions(customer_changes(spark, source_dir)).select(
+        KEY, "valid_from", F.lower(F.trim(F.col("segment"), F.lit(" \t\r\n"))).alias("segment"))
+    moves = shift_within(versions, KEY, ["valid_from"], [KEY, "segment"]).where(
+        F.col(f"_prev_{KEY}").isNotNull() & ~F.col("segment").eqNullSafe(F.col("_prev_segment")))
+    day = utc_date("valid_from")
+    return moves.groupBy(F.year(day).alias("year"), F.quarter(day).alias("quarter"), F.col("_prev_segment").alias("from_segment"),
+                         F.col("segment").alias("to_segment")).agg(F.count_distinct(KEY).alias("customers"))
+
+
+def customer_value_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, home: str = "ALD") -> DataFrame:
+    """Every customer's segment with lifetime till and web purchases in the home currency.
+
+    Purchases are summed per customer, currency and day, then converted at the rate in force that day, with
+    rates to 8 decimal places; only totals are rounded. A total is NULL where a rate is missing. Returns
+    subtract and cancelled orders count. Writes ``dim_customer_value``.
+    """
+    ensure_utc(spark)
+    f = Feeds(spark, source_dir)
+    wh = warehouse or Warehouse(spark)
+    lines = accepted_lines(f.pos_lines, f.products, f.stores).where(F.col(KEY).isNotNull())
+    headers = f.order_headers.where(F.col(KEY).isNotNull()).dropDuplicates(["order_id"])
+    currencies = f.stores.select(clean_code("store_code").alias("store_code"), "currency")
+    till = lines.drop("currency").join(currencies, "store_code").select(
+        KEY, "currency", utc_date("sold_at").alias("day"), F.lit("till").alias("channel"), money("amount").alias("amount"))
+    web = f.order_lines.dropDuplicates(["order_id", "line_no"]).join(headers.select("order_id", KEY, "currency", "ordered_at"), "order_id").select(
+        KEY, "currency", utc_date("ordered_at").alias("day"), F.lit("web").alias("channel"), (F.col("quantity") * money("unit_price")).alias("amount"))
+    daily = till.unionByName(web).groupBy(KEY, "channel", "currency", "day").agg(F.sum("amount").cast("decimal(18,2)").alias("amount"))
+    rates = rates_in_force(f.fx_rates, "currency", "rate_date", "rate_to_ald", daily.select("day"), date_out="day")
+    rate = F.when(F.col("currency") == home, F.lit(1)).otherwise(F.col("rate")).cast("decimal(18,8)")
+    priced = daily.join(rates, ["currency", "day"], "left").withColumn("value", (F.col("amount") * rate).cast("decimal(28,10)"))
+
+    def total(channel: str) -> Column:
+        mine = F.col("channel") == channel
+        unknown = F.count_if(mine & F.col("value").isNull()) > 0
+        value = F.coalesce(F.sum(F.when(mine, F.col("value"))), F.lit(0)).cast("decimal(18,2)")
+        return F.when(~unknown, value).alias(f"{channel}_value")
+
+    values = priced.groupBy(KEY).agg(total("till"), total("web"), F.lit(True).alias("_valued"))
+    receipts = lines.groupBy(KEY).agg(F.count_distinct("txn_id").alias("receipts"), F.min("sold_at").alias("_first_sale"), F.max("sold_at").alias("_last_sale"))
+    orders = headers.groupBy(KEY).agg(F.count("*").alias("web_orders"), F.min("ordered_at").alias("_first_order"), F.max("ordered_at").alias("_last_order"))
+    customers = conformed_customer_dimension(spark, source_dir).select(KEY, "segment")
+    joined = customers.join(values, KEY, "left").join(receipts, KEY, "left").join(orders, KEY, "left")
+    # Without purchases a total is 0; NULL is left to mean a missing rate.
+    value = lambda c: F.when(F.col("_valued"), F.col(c)).otherwise(F.lit(0).cast("decimal(18,2)")).alias(c)
+    number = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    wh.replace("dim_customer_value", joined.select(
+        KEY, "segment", number("receipts"), value("till_value"), number("web_orders"), value("web_value"),
+        F.least("_first_sale", "_first_order").alias("first_purchase_at"), F.greatest("_last_sale", "_last_order").alias("last_purchase_at")))
+    return wh.read("dim_customer_value")

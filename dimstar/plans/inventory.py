@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstar.functions import clean_code, title_words, utc_date, week_key, week_start
+from dimstar.functions import clean_code, money, title_words, utc_date, week_key, week_start
+from dimstar.operators.measures import latest_layers
 from dimstar.operators.snapshots import (
     average_balance, balance_at, balance_overstatement, densify, next_period_value, rollup_by_additivity,
     running_balance,
@@ -170,3 +171,39 @@ def inventory_late_restatement(spark: SparkSession, source_dir: str, warehouse:
     return wh.read("inventory_restatements").select(
         "week_key", *PAIR, "on_hand_before", "on_hand_after", "sold_before", "sold_after",
         "received_before", "received_after")
+
+
+def inventory_fifo_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of the stock on hand per product, all stores together, when the oldest units leave first.
+
+    The units left are those received last, each at its own receipt's cost. ``uncosted_units`` are those whose
+    receipt has no cost, or that no receipt accounts for; they add no value. Costs are not converted between
+    currencies. Products without stock are left out.
+    """
+    _, moves = _moves(spark, source_dir)
+    stock = moves.groupBy("product_code").agg(F.sum("quantity").cast("long").alias("on_hand")).where("on_hand > 0")
+    receipts = moves.where("move_type = 'receipt' and quantity > 0").select(
+        "product_code", "moved_at", "move_id", "quantity", money("unit_cost").alias("unit_cost"))
+    layers = latest_layers(receipts, stock, "product_code", ["moved_at", "move_id"], "quantity", "on_hand", "units")
+    values = layers.where("units > 0").groupBy("product_code").agg(
+        F.sum(F.when(F.col("unit_cost").isNotNull(), F.col("units"))).alias("costed"),
+        F.sum(F.col("units") * F.col("unit_cost")).alias("value"), F.min("moved_at").alias("oldest_receipt_at"))
+    return stock.join(values, "product_code", "left").select(
+        "product_code", "on_hand", (F.col("on_hand") - F.coalesce("costed", F.lit(0))).alias("uncosted_units"),
+        F.coalesce("value", F.lit(0)).cast("decimal(18,2)").alias("stock_value"), "oldest_receipt_at")
+
+
+def store_sales_vs_stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For how many weeks the stock on hand lasts at each store's and product's average weekly sales.
+
+    The balance is that of the latest week, sales are averaged over all weeks since the first move. There is
+    no cover where nothing was sold.
+    """
+    _, moves = _moves(spark, source_dir)
+    pairs = dense_snapshot(moves).groupBy("store_code", "product_code").agg(
+        F.max_by("quantity_on_hand", "week_key").alias("on_hand"), F.count("*").alias("weeks"),
+        F.sum("quantity_sold_wtd").alias("units_sold"))
+    cover = F.col("on_hand").cast("double") * F.col("weeks") / F.col("units_sold")
+    return pairs.select("store_code", "product_code", "on_hand", "weeks", "units_sold",
+                        (F.col("units_sold") / F.col("weeks")).alias("avg_weekly_units"),
+                        F.when(F.col("units_sold") > 0, cover).alias("weeks_of_cover"))

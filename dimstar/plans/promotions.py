@@ -58,3 +58,37 @@ def promotion_coverage_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return marked.groupBy("promo_code").agg(
         F.count(F.lit(1)).alias("eligible_days"), F.sum("s").cast("long").alias("sold_days"),
         F.sum(1 - F.col("s")).cast("long").alias("unsold_days"))
+
+
+def promotion_sales_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold of promoted products against what they sell on days without any promotion.
+
+    Days run from the first to the last sale of all. A product's baseline is its mean daily units over the days
+    on which no promotion covers it, days without sales included; without such a day it has none and counts
+    in ``eligible_days`` only. The mean comes from totals, so quiet days need no rows.
+    """
+    ensure_utc(spark)
+    f = Feeds(spark, source_dir)
+    lines = accepted_lines(f.pos_lines, f.products, f.stores)
+    sold = lines.groupBy("product_code", date_key(utc_date("sold_at")).alias("date_key")).agg(F.sum("quantity").alias("units"))
+    period = sold.agg(F.min("date_key").alias("first_key"), F.max("date_key").alias("last_key"))
+    as_date = lambda c: F.to_date(F.col(c).cast("string"), "yyyyMMdd")
+    days = period.select("*", (F.datediff(as_date("last_key"), as_date("first_key")) + 1).alias("days"))
+    covered = coverage(f).join(F.broadcast(days), F.col("date_key").between(F.col("first_key"), F.col("last_key")))
+    covered = covered.join(sold, ["product_code", "date_key"], "left").withColumn("units", F.coalesce("units", F.lit(0)))
+
+    # A day under several promotions counts once for the baseline.
+    promoted = covered.groupBy("product_code", "date_key", "days").agg(F.max("units").alias("units")).groupBy("product_code", "days").agg(
+        F.count("*").alias("covered_days"), F.sum("units").alias("covered_units"))
+    totals = sold.groupBy("product_code").agg(F.sum("units").alias("all_units"))
+    free_days = F.col("days") - F.col("covered_days")
+    free_units = F.coalesce("all_units", F.lit(0)) - F.col("covered_units")
+    baselines = promoted.join(totals, "product_code", "left").select(
+        "product_code", F.when(free_days > 0, free_units / free_days).alias("baseline"))
+
+    products = covered.groupBy("promo_code", "product_code").agg(F.count("*").alias("days"), F.sum("units").alias("units"))
+    known = F.col("baseline").isNotNull()
+    sums = products.join(baselines, "product_code").groupBy("promo_code").agg(
+        F.sum("days").alias("eligible_days"), F.coalesce(F.sum(F.when(known, F.col("units"))), F.lit(0)).alias("promo_units"),
+        F.coalesce(F.sum(F.col("days") * F.col("baseline")), F.lit(0.0)).alias("expected_units"))
+    return sums.withColumn("lift", F.when(F.col("expected_units") > 0, F.col("promo_units") / F.col("expected_units")))
