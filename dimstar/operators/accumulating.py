@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dimstar.functions.calendar import date_key, utc_date
 
 
-def milestone_times(events: DataFrame, key: str, milestone: str, ts: str, milestones: list[str]) -> DataFrame:
+def milestone_times(events: DataFrame, key: str | list[str], milestone: str, ts: str, milestones: list[str]) -> DataFrame:
     """Earliest ``ts`` of each milestone per instance: one ``<m>_at`` column each.
 
     Conditional minimums in one aggregation (combined map-side), not a pivot.
@@ -50,13 +50,13 @@ def join_roles(fact: DataFrame, dim: DataFrame, key: str, roles: dict[str, str])
     return out
 
 
-def order_snapshot_columns(times: DataFrame, key: str) -> DataFrame:
+def order_snapshot_columns(times: DataFrame, *keys: str) -> DataFrame:
     """Date keys, lags from the ordered date and status of order milestone times."""
     d = {m: utc_date(f"{m}_at") for m in ["ordered", "paid", "shipped", "delivered", "cancelled"]}
     status = status_of({m: F.col(f"{m}_at").isNotNull() for m in ["delivered", "shipped", "paid", "cancelled"]},
                        ["delivered", "shipped", "paid", "cancelled"], "ordered")
     return times.select(
-        key,
+        *keys,
         date_key(d["ordered"]).alias("date_ordered_key"), date_key(d["paid"]).alias("date_paid_key"),
         date_key(d["shipped"]).alias("date_shipped_key"), date_key(d["delivered"]).alias("date_delivered_key"),
         lag_days(d["ordered"], d["paid"]).alias("days_to_payment"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstar.functions import clean_code, date_key, money, utc_date
+from dimstar.functions import clean_code, date_key, money, month_key, utc_date
 from dimstar.operators.accumulating import combine_times, join_roles, lag_days, milestone_times, order_snapshot_columns, status_of
 from dimstar.operators.dimensions import date_dimension
 from dimstar.operators.measures import allocate
@@ -160,6 +160,55 @@ def order_fulfilment_load(spark: SparkSession, source_dir: str, warehouse: Wareh
     return publish_snapshot(wh, f.order_headers)
 
 
+def order_snapshot_versions(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                            max_loads: int | None = None) -> DataFrame:
+    """Load the order snapshot month by month and show from its versions how each order's row changed.
+
+    Each month in which events were recorded becomes one version of ``fact_order_snapshot``, which stays
+    readable (``Warehouse.read(table, version=...)``). A load writes only the partitions whose orders it
+    touches; an order lies in that of the month that inserted it. Running again loads the months that are new or have gained events
+    since. ``max_loads`` stops early (to exercise resuming).
+
+    Returns one row per order and month that inserted or changed it, with the names of the changed columns.
+    """
+    ensure_utc(spark)
+    wh = warehouse or Warehouse(spark)
+    f = Feeds(spark, source_dir)
+    table, landed = "fact_order_snapshot", "order_snapshot_changes"
+    events = clean_events(f.order_events).withColumn("load_month", month_key(utc_date("recorded_at")))
+    counts = events.groupBy("load_month").count().orderBy("load_month").collect()
+    loads = {f"{month} with {n} events": month for month, n in counts}
+    todo = [label for label in loads if label not in wh.labels(table)][:max_loads]
+    if todo:
+        # What an order's row becomes with each month's events, for all months in one pass over the feed.
+        earlier = Window.partitionBy("order_id").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+        times = milestone_times(events, ["order_id", "load_month"], "milestone", "event_at", MILESTONES)
+        times = times.withColumns({c: F.min(c).over(earlier) for c in TIME_COLS}).where("ordered_at is not null")
+        times = times.withColumn("inserted_in", F.min("load_month").over(earlier))
+        rows = order_snapshot_columns(times, "order_id", "load_month", "inserted_in").join(header_customers(f.order_headers), "order_id", "left")
+        wh.replace(landed, rows.select(*SNAPSHOT_COLUMNS, "inserted_in", "load_month"), partition_by=["load_month"])
+    for label in todo:
+        changed = wh.read(landed).where(F.col("load_month") == loads[label]).drop("load_month")
+        touched = [r.inserted_in for r in changed.select("inserted_in").distinct().collect()]
+        merged = changed
+        if wh.exists(table):
+            kept = wh.read(table).where(F.col("inserted_in").isin(touched)).join(changed.select("order_id"), "order_id", "left_anti")
+            merged = changed.unionByName(kept)
+        wh.overwrite_partitions(table, merged, ["inserted_in"], operation="MERGE", label=label)
+
+    values = sorted(SNAPSHOT_COLUMNS[1:])
+    month = F.split("label", " ")[0].cast("int").alias("load_month")
+    # Of a month loaded again, the last version counts.
+    states = wh.written(table).groupBy("order_id", month).agg(F.max_by(F.struct(*values), "version").alias("now"))
+    states = states.withColumn("before", F.lag("now").over(Window.partitionBy("order_id").orderBy("load_month")))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in values]))
+    inserted = F.col("before").isNull()
+    return states.select(
+        "order_id", "load_month", F.col("before.order_status").alias("status_before"), F.col("now.order_status").alias("status_after"),
+        F.when(inserted, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"), inserted.alias("inserted"),
+    ).where("inserted or size(changed_columns) > 0").drop("inserted")
+
+
 def merge_milestones(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Snapshot rows after newly recorded events: matched orders are updated, none is inserted.
 

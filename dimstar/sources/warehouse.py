@@ -91,16 +91,23 @@ class Warehouse:
         """The table, or no rows before its first write."""
         return self.read(table, schema) if self.exists(table) else self.spark.createDataFrame([], schema)
 
+    def labels(self, table: str) -> set[str]:
+        """Labels of the table's writes."""
+        return {w.label for w in self._committed().get(table, []) if w.label is not None}
+
     def history(self, table: str | None = None) -> DataFrame:
         """Audit rows, oldest first: one per write, as table versions."""
         rows = [w for writes in self._committed().values() for w in writes if table in (None, w.table_name)]
         return self.spark.createDataFrame(rows, AUDIT_SCHEMA).select(*HISTORY_COLUMNS).orderBy("table_name", "version")
 
-    def _rows(self, table: str, writes: list[Row]) -> DataFrame:
-        """The rows of these writes, without partitions that a later one of them replaced."""
+    def _scan(self, table: str, writes: list[Row]) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(writes[-1].table_schema)).add(LOAD, T.LongType())
         folders = [f"{self.path(table)}/{LOAD}={w.load}" for w in writes]
-        rows = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
+
+    def _rows(self, table: str, writes: list[Row]) -> DataFrame:
+        """The rows of these writes, without partitions that a later one of them replaced."""
+        rows = self._scan(table, writes)
         newest = {p: w.load for w in writes for p in w.replaced_partitions or []}
         if newest:
             # Only partition columns are compared, so Spark skips replaced partitions without reading them.
@@ -108,6 +115,12 @@ class Warehouse:
             rows = rows.where(F.col(LOAD) >= F.coalesce(F.try_element_at(loads, _partition(writes[-1].partitioned_by)), F.lit(0)))
         return rows.drop(LOAD)
 
+    def written(self, table: str) -> DataFrame:
+        """The rows that each write brought, with its ``version`` and ``label``: a table's past in one scan."""
+        writes = self._committed()[table]
+        of_load = lambda field: F.create_map(*[F.lit(x) for w in writes for x in (w.load, w[field])])[F.col(LOAD)]
+        return self._scan(table, writes).withColumns({"version": of_load("version"), "label": of_load("label")}).drop(LOAD)
+
     # ---- writes ------------------------------------------------------------
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                 operation: str = CREATE) -> int:
@@ -120,7 +133,7 @@ class Warehouse:
 
         With a ``label``, rows are added once: a write whose label the table already has is skipped.
         """
-        if label is not None and any(w.label == label for w in self._committed().get(table, [])):
+        if label is not None and label in self.labels(table):
             return 0
         return self._write(table, df, APPEND, partition_by, label=label)
 
@@ -139,12 +152,16 @@ class Warehouse:
         return self.append(table, df, partition_by)
 
     def overwrite_partitions(self, table: str, df: DataFrame, partition_by: list[str],
-                             operation: str = OVERWRITE_PARTITIONS, emptied: DataFrame | None = None) -> int:
+                             operation: str = OVERWRITE_PARTITIONS, emptied: DataFrame | None = None,
+                             label: str | None = None) -> int:
         """Replace only the partitions that ``df`` has rows for. It may be computed from the table itself.
 
         Partitions that ``emptied`` names lose their old rows also where ``df`` brings no new ones.
+        A write whose ``label`` the table already has is skipped.
         """
-        return self._write(table, df, operation, partition_by, replaced=[df.limit(0) if emptied is None else emptied])
+        if label is not None and label in self.labels(table):
+            return 0
+        return self._write(table, df, operation, partition_by, replaced=[df.limit(0) if emptied is None else emptied], label=label)
 
     def _write(self, table: str, df: DataFrame, operation: str, partition_by: list[str] | None,
                adds: bool = True, replaced: list[DataFrame] | None = None, label: str | None = None) -> int:
