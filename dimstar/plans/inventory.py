@@ -27,20 +27,23 @@ SNAPSHOT_COLUMNS = ["week_key", "store_code", "product_code", "quantity_on_hand"
                     "quantity_sold_wtd", "quantity_received_wtd"]
 
 
-def accepted_moves(stock_moves: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Moves that count: one per move id, known product and store, quantity present."""
+def accepted_moves(stock_moves: DataFrame, products: DataFrame, stores: DataFrame, before: dt.datetime | None = None) -> DataFrame:
+    """Moves that count: one per move id, known product and store, quantity present; optionally only those before an instant."""
     moves = (stock_moves.filter(F.col("quantity").isNotNull())
              .withColumn("product_code", clean_code("product_code"))
              .withColumn("store_code", clean_code("store_code")))
+    if before is not None:
+        # Ahead of the de-duplication, so that the scan can skip later moves.
+        moves = moves.where(F.col("moved_at") < F.lit(before))
     moves = (moves.join(product_codes(products), "product_code", "left_semi")
              .join(store_codes(stores), "store_code", "left_semi"))
     return moves.dropDuplicates(["move_id"])
 
 
-def _moves(spark: SparkSession, source_dir: str) -> tuple[Feeds, DataFrame]:
+def _moves(spark: SparkSession, source_dir: str, before: dt.datetime | None = None) -> tuple[Feeds, DataFrame]:
     ensure_utc(spark)
     f = Feeds(spark, source_dir)
-    return f, accepted_moves(f.stock_moves, f.products, f.stores)
+    return f, accepted_moves(f.stock_moves, f.products, f.stores, before)
 
 
 def weekly_moves(moves: DataFrame) -> DataFrame:
@@ -111,8 +114,8 @@ def inventory_snapshot_densify(spark: SparkSession, source_dir: str) -> DataFram
 def stock_balance_as_of(spark: SparkSession, source_dir: str,
                         cutoff: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """On-hand balance of every pair at ``cutoff``, replayed from movements."""
-    _, moves = _moves(spark, source_dir)
-    return moves.filter(F.col("moved_at") < F.lit(cutoff)).groupBy(*PAIR).agg(
+    _, moves = _moves(spark, source_dir, before=cutoff)
+    return moves.groupBy(*PAIR).agg(
         F.sum("quantity").cast("long").alias("on_hand"), F.count(F.lit(1)).alias("move_count"),
         F.max("moved_at").alias("last_moved_at"))
 

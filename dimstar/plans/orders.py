@@ -47,10 +47,10 @@ def snapshot_from_times(times: DataFrame, headers: DataFrame) -> DataFrame:
 def order_snapshot(spark: SparkSession, source_dir: str, recorded_before: dt.datetime | None = None) -> DataFrame:
     ensure_utc(spark)
     f = Feeds(spark, source_dir)
-    events = clean_events(f.order_events)
+    events = f.order_events
     if recorded_before is not None:
         events = events.filter(F.col("recorded_at") < F.lit(recorded_before))
-    return snapshot_from_times(milestone_times(events, "order_id", "milestone", "event_at", MILESTONES),
+    return snapshot_from_times(milestone_times(clean_events(events), "order_id", "milestone", "event_at", MILESTONES),
                                f.order_headers)
 
 

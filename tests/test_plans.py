@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 
-from dimstar.plans import inventory, sales
+import pytest
+
+from dimstar.plans import inventory, orders, sales
 
 
 def _plan(df) -> str:
@@ -21,9 +23,27 @@ def test_flagship_prunes_and_broadcasts(spark, data_dir):
     assert "Exchange SinglePartition" not in plan
 
 
-def test_point_in_time_balance_reads_only_needed_columns(spark, data_dir):
-    src = os.path.join(data_dir, "sf0.01")
-    plan = _plan(inventory.stock_balance_as_of(spark, src))
-    read = [line for line in plan.splitlines() if "stock_moves" in line and "ReadSchema" in line]
-    assert read and "unit_cost" not in read[0] and "po_number" not in read[0]
-    assert "PushedFilters: [IsNotNull(quantity)" in plan
+@pytest.fixture
+def whole_plans(spark):
+    """Scans are printed with all their filters and columns."""
+    shown = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    yield
+    spark.conf.set("spark.sql.maxMetadataStringLength", shown)
+
+
+def _scan(df, table: str) -> tuple[str, str]:
+    """Pushed filters and columns read of a table that is scanned once."""
+    [line] = [line for line in _plan(df).splitlines() if f"{table}.parquet" in line and "ReadSchema" in line]
+    return tuple(line.split("PushedFilters: ")[1].split("ReadSchema: "))
+
+
+def test_point_in_time_balance_reads_only_needed_rows_and_columns(spark, data_dir, whole_plans):
+    filters, columns = _scan(inventory.stock_balance_as_of(spark, os.path.join(data_dir, "sf0.01")), "stock_moves")
+    assert "IsNotNull(quantity)" in filters and "LessThan(moved_at," in filters
+    assert "unit_cost" not in columns and "po_number" not in columns
+
+
+def test_order_snapshot_as_of_reads_only_earlier_events(spark, data_dir, whole_plans):
+    filters, _ = _scan(orders.order_fulfilment_as_of(spark, os.path.join(data_dir, "sf0.01")), "order_events")
+    assert "LessThan(recorded_at," in filters
