@@ -36,24 +36,31 @@ def week_spine(subjects: DataFrame, first_week_start: str, last_week_start: Colu
 
 
 def densify(weekly: DataFrame, subject: list[str], balances_from: dict[str, str], flows: list[str],
-            last_week: DataFrame) -> DataFrame:
+            last_week: DataFrame, together: list[str] | None = None) -> DataFrame:
     """Give every subject a row in every week from its first week to the last.
 
     ``weekly`` holds sparse rows (subject, week_start, week deltas and flows);
     ``last_week`` is a one-row frame whose ``_last`` column is the final week
     start. Quiet weeks get 0 flows; each balance in ``balances_from`` (output
     -> delta column) is the running sum of its delta, so it carries forward.
+
+    Balances are summed over the sparse rows, and each of those then fills the
+    quiet weeks up to the next. So only sparse rows are shuffled and sorted.
+    The dense rows stay partitioned by ``together``, some of the subject's
+    columns (all by default): grouping or joining by them needs no shuffle.
     """
-    horizon = last_week.select("_last").withColumn("_one", F.lit(1))
-    firsts = (weekly.groupBy(*subject).agg(F.min("week_start").alias("_first"))
-              .withColumn("_one", F.lit(1)).join(F.broadcast(horizon), "_one").drop("_one"))
-    spine = week_spine(firsts, "_first", F.col("_last")).drop("_first", "_last")
-    dense = spine.join(weekly.drop("week_key"), [*subject, "week_start"], "left")
-    dense = dense.fillna(0, subset=[*flows, *balances_from.values()])
-    w = Window.partitionBy(*subject).orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    moved = [*flows, *balances_from.values()]
+    sparse = (weekly.drop("week_key").where(F.col("week_start").isNotNull()).fillna(0, subset=moved)
+              .repartition(*[F.col(c) for c in together or subject]))
     for out, delta in balances_from.items():
-        dense = dense.withColumn(out, F.sum(delta).over(w))
-    return dense
+        sparse = running_balance(sparse, subject, "week_start", delta, out)
+    following = F.lead("week_start").over(Window.partitionBy(*subject).orderBy("week_start"))
+    spans = (sparse.withColumn("_next", following).withColumnRenamed("week_start", "_first")
+             .crossJoin(F.broadcast(last_week.select("_last")))
+             .withColumn("_last", F.coalesce(F.date_sub("_next", 7), "_last")))
+    dense = week_spine(spans, "_first", F.col("_last"))
+    quiet = F.col("week_start") != F.col("_first")
+    return dense.withColumns({c: F.when(quiet, 0).otherwise(F.col(c)) for c in moved}).drop("_first", "_next", "_last")
 
 
 def balance_at(snapshot: DataFrame, period: str, at, by: list[str], balance: str, out: str) -> DataFrame:

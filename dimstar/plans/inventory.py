@@ -64,12 +64,15 @@ def snapshot(moves: DataFrame) -> DataFrame:
     return weekly.withColumn("week_key", week_key("week_start")).select(*SNAPSHOT_COLUMNS)
 
 
-def dense_snapshot(moves: DataFrame) -> DataFrame:
-    """Every pair in every week from its first move week to the last week of any move."""
+def dense_snapshot(moves: DataFrame, together: list[str] | None = None) -> DataFrame:
+    """Every pair in every week from its first move week to the last week of any move.
+
+    With ``together``, rows that are equal in these columns lie in one partition, else those of a pair.
+    """
     weekly = weekly_moves(moves)
     last = weekly.agg(F.max("week_start").alias("_last"))
     dense = densify(weekly, PAIR, {"quantity_on_hand": "_net"}, ["quantity_sold_wtd", "quantity_received_wtd"],
-                    last)
+                    last, together)
     return dense.select("week_key", *PAIR, "quantity_on_hand", "quantity_sold_wtd", "quantity_received_wtd")
 
 
@@ -131,7 +134,8 @@ def inventory_additivity_rollup(spark: SparkSession, source_dir: str) -> DataFra
     """Category and ISO year rollup: flows summed, balance at period end and averaged."""
     f, moves = _moves(spark, source_dir)
     cats = f.products.select(clean_code("product_code").alias("product_code"), title_words("category").alias("category"))
-    dense = dense_snapshot(moves).join(cats, "product_code")
+    # The dense rows are many: they stay where they are, and only the categories move.
+    dense = dense_snapshot(moves, ["product_code"]).join(cats.hint("shuffle_hash"), "product_code")
     out = rollup_by_additivity(
         dense, ["category"], "week_key", (F.col("week_key") / 100).cast("int"),
         {"units_sold": "quantity_sold_wtd", "units_received": "quantity_received_wtd"},

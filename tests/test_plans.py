@@ -47,3 +47,12 @@ def test_point_in_time_balance_reads_only_needed_rows_and_columns(spark, data_di
 def test_order_snapshot_as_of_reads_only_earlier_events(spark, data_dir, whole_plans):
     filters, _ = _scan(orders.order_fulfilment_as_of(spark, os.path.join(data_dir, "sf0.01")), "order_events")
     assert "LessThan(recorded_at," in filters
+
+
+@pytest.mark.parametrize("job, shuffles", [
+    (inventory.inventory_additivity_rollup, 2)])
+def test_quiet_weeks_are_filled_after_the_last_sort(spark, data_dir, job, shuffles):
+    """Dense rows are many times the moves. The additivity rollup shuffles only totals by category, twice."""
+    above, found, _ = _plan(job(spark, os.path.join(data_dir, "sf0.01"))).partition("Generate explode")
+    assert found and "Sort" not in above and "Window" not in above
+    assert above.count("Exchange") == shuffles
