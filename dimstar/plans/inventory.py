@@ -126,7 +126,7 @@ def stock_balance_as_of(spark: SparkSession, source_dir: str,
 def inventory_average_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average weekly stock per product: summed across stores, then averaged over weeks."""
     _, moves = _moves(spark, source_dir)
-    out = average_balance(dense_snapshot(moves), ["product_code"], "week_key", "quantity_on_hand")
+    out = average_balance(dense_snapshot(moves, ["product_code"]), ["product_code"], "week_key", "quantity_on_hand")
     return out.select("product_code", F.col("periods").alias("weeks"), F.col("avg_balance").alias("avg_on_hand"))
 
 

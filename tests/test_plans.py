@@ -51,7 +51,7 @@ def test_order_snapshot_as_of_reads_only_earlier_events(spark, data_dir, whole_p
 
 @pytest.mark.parametrize("job, shuffles", [
     (inventory.inventory_additivity_rollup, 2), (inventory.store_sales_vs_stock_cover, 0),
-    (inventory.inventory_snapshot_densify, 0)])
+    (inventory.inventory_snapshot_densify, 0), (inventory.inventory_average_balance, 0)])
 def test_quiet_weeks_are_filled_after_the_last_sort(spark, data_dir, job, shuffles):
     """Dense rows are many times the moves. The additivity rollup shuffles only totals by category, twice."""
     above, found, _ = _plan(job(spark, os.path.join(data_dir, "sf0.01"))).partition("Generate explode")
