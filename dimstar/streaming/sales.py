@@ -9,7 +9,7 @@ from dimstar.functions import clean_code
 from dimstar.plans.cleansing import product_codes, store_codes
 from dimstar.session import ensure_utc
 from dimstar.sources import FEED_SCHEMAS, Warehouse
-from dimstar.streaming.common import file_stream, once_per_batch, run_available
+from dimstar.streaming.common import STATE_BATCH_BYTES, file_stream, once_per_batch, run_available
 from dimstar.streaming.ingest import append_new_keys
 
 WINDOW_COLUMNS = ["store_code", "window_start", "lines", "revenue"]
@@ -23,7 +23,7 @@ def _cleaned(stream: DataFrame) -> DataFrame:
 
 def hourly_store_sales_stream(spark: SparkSession, feed_dir: str, products: DataFrame, stores: DataFrame,
                               warehouse: Warehouse | None = None, lateness_hours: int = 48,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Hourly lines and revenue per store from the till feed read as a stream.
 
     A line is on time when it was loaded at most ``lateness_hours`` after the
@@ -49,7 +49,7 @@ def hourly_store_sales_stream(spark: SparkSession, feed_dir: str, products: Data
     # Every on-time row, heartbeat included, must reach the watermark, so no
     # filter follows it (Catalyst would push it into the scan): acceptance is
     # a column from left joins, and unaccepted groups are dropped at the sink.
-    on_time = (file_stream(spark, feed_dir, schema, files_per_batch)
+    on_time = (file_stream(spark, feed_dir, schema, files_per_batch, STATE_BATCH_BYTES)
                .filter(F.col("loaded_at") <= F.col("sold_at") + limit)
                .withWatermark("sold_at", f"{lateness_hours} hours")
                .dropDuplicatesWithinWatermark(["line_id"]))

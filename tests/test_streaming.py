@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dimstar.sources import FEED_SCHEMAS, Warehouse
 from dimstar.streaming.common import once_per_batch
 from dimstar.streaming.ingest import pos_stream_ingest
+from dimstar.streaming.sales import hourly_store_sales_stream
 
 T0 = dt.datetime(2025, 3, 1, 9, 0)
 
@@ -40,6 +41,24 @@ def test_ingest_restarts_without_loss_or_repeats(spark):
     assert again.count() == 25
 
 
+def test_hourly_sales_do_not_depend_on_batches(spark):
+    feed = os.path.join(tempfile.mkdtemp(prefix="feed-"), "pos")
+    for i in range(3):
+        _drop(spark, feed, _lines(spark, range(i * 4000, i * 4000 + 4000, 25), f"f{i}"))
+    for i in (10**6, 10**6 + 1):   # close the last windows
+        _drop(spark, feed, _lines(spark, [i], "end").withColumn("store_code", F.lit(None).cast("string")))
+    products = spark.createDataFrame([("SKU-1",)], "product_code string")
+    stores = spark.createDataFrame([("ST-0001",)], "store_code string")
+    results, batches = [], []
+    for files_per_batch in (None, 1):
+        wh = Warehouse(spark)
+        sold = hourly_store_sales_stream(spark, feed, products, stores, wh, files_per_batch=files_per_batch)
+        results.append(sorted(map(tuple, sold.collect())))
+        batches.append(wh.read("_batches_hourly_store_sales").count())
+    assert results[0] == results[1] and sum(r[2] for r in results[0]) == 480
+    assert batches[0] < batches[1]
+
+
 def test_replayed_batch_is_applied_once(spark):
     wh = Warehouse(spark)
     calls = []
