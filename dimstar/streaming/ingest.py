@@ -19,7 +19,7 @@ def append_new_keys(wh: Warehouse, table: str, batch: DataFrame, key: str) -> in
 
 
 def ingest_feed(spark: SparkSession, feed_dir: str, feed: str, key: str, table: str,
-                warehouse: Warehouse | None = None, files_per_batch: int = 1) -> DataFrame:
+                warehouse: Warehouse | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of ``feed_dir`` (schema of ``feed``) into ``table``."""
     wh = warehouse or Warehouse(spark)
     stream = file_stream(spark, feed_dir, FEED_SCHEMAS[feed], files_per_batch)
@@ -29,12 +29,12 @@ def ingest_feed(spark: SparkSession, feed_dir: str, feed: str, key: str, table:
 
 
 def pos_stream_ingest(spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Till feed files into ``raw_sales_lines``, one row per line id, columns as sent."""
     return ingest_feed(spark, feed_dir, "pos_lines", "line_id", "raw_sales_lines", warehouse, files_per_batch)
 
 
 def stock_moves_stream_ingest(spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Stock movement feed files into ``raw_stock_moves``, one row per move id."""
     return ingest_feed(spark, feed_dir, "stock_moves", "move_id", "raw_stock_moves", warehouse, files_per_batch)

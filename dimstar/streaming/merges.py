@@ -17,7 +17,7 @@ from dimstar.streaming.ingest import append_new_keys
 
 
 def order_fulfilment_stream(spark: SparkSession, feed_dir: str, order_headers: DataFrame,
-                            warehouse: Warehouse | None = None, files_per_batch: int = 1) -> DataFrame:
+                            warehouse: Warehouse | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``fact_order_fulfilment`` current from the milestone feed.
 
     Each micro-batch is merged with the same rules as the batch load:
@@ -41,7 +41,7 @@ LOG, HISTORY = "customer_changes_log", "customer_history_versions"
 
 
 def customer_history_stream(spark: SparkSession, feed_dir: str, warehouse: Warehouse | None = None,
-                            files_per_batch: int = 1, buckets: int = 16) -> DataFrame:
+                            files_per_batch: int | None = None, buckets: int = 16) -> DataFrame:
     """Maintain the type 2 customer history from the change feed read as a stream.
 
     Every micro-batch appends its new changes to a change log and rebuilds

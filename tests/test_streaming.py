@@ -41,6 +41,16 @@ def test_ingest_restarts_without_loss_or_repeats(spark):
     assert again.count() == 25
 
 
+def test_backlog_of_small_files_is_one_batch(spark):
+    feed = os.path.join(tempfile.mkdtemp(prefix="feed-"), "pos")
+    for i in range(4):
+        _drop(spark, feed, _lines(spark, range(i * 5, i * 5 + 7), f"f{i}"))
+    for files_per_batch, batches in [(None, 1), (1, 4)]:
+        wh = Warehouse(spark)
+        assert pos_stream_ingest(spark, feed, wh, files_per_batch).count() == 22
+        assert wh.read("_batches_ingest_raw_sales_lines").count() == batches
+
+
 def test_hourly_sales_do_not_depend_on_batches(spark):
     feed = os.path.join(tempfile.mkdtemp(prefix="feed-"), "pos")
     for i in range(3):
