@@ -57,3 +57,9 @@ def test_quiet_weeks_are_filled_after_the_last_sort(spark, data_dir, job, shuffl
     above, found, _ = _plan(job(spark, os.path.join(data_dir, "sf0.01"))).partition("Generate explode")
     assert found and "Sort" not in above and "Window" not in above
     assert above.count("Exchange") == shuffles
+
+
+def test_grain_check_does_not_collect_distinct_ids(spark, data_dir):
+    """Accepted lines are distinct already, so that rows need only be counted."""
+    plan = _plan(sales.sales_grain_violations(spark, os.path.join(data_dir, "sf0.01")))
+    assert "count(1)" in plan and "distinct" not in plan.lower()
