@@ -127,6 +127,9 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
     first, second = refresh(wh, f, None, cutoff), refresh(wh, f, cutoff, None)
     reports = []
     for name, (table, key, _) in TABLES.items():
-        before, after = wh.read(table, version=first[name]), wh.read(table, version=second[name])
-        reports.append(compare_versions(before, after, key).select(F.lit(name).alias("table_name"), "*"))
+        # Rows that the second load left where they were need no comparison.
+        before, after, left = wh.split_versions(table, first[name], second[name])
+        report = compare_versions(before, after, key).crossJoin(left.agg(F.count("*").alias("left")))
+        totals = {c: F.col(c) + F.col("left") for c in ("rows_before", "rows_after")}
+        reports.append(report.withColumns(totals).drop("left").select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionAll, reports)

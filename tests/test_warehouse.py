@@ -112,3 +112,16 @@ def test_loads_stopped_and_run_again_equal_one_clean_run(spark, data_dir, monkey
         again = Warehouse(spark, run_id=stopped.run_id)
         assert _rows(load(spark, source, again)) == result
         assert _rows(again.read(table)) == expected
+
+
+def test_versions_share_the_rows_that_no_write_replaced(spark):
+    wh = Warehouse(spark)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "p long, x long")
+    wh.overwrite_partitions("t", rows((1, 1), (2, 2), (3, 3)), ["p"])
+    wh.overwrite_partitions("t", rows((2, 20), (4, 4)), ["p"])
+    wh.append("t", rows((1, 10)), ["p"])
+    values = lambda parts: [sorted(r.x for r in part.collect()) for part in parts]
+    assert values(wh.split_versions("t", 0, 2)) == [[2], [4, 10, 20], [1, 3]]
+    assert values(wh.split_versions("t", 1, 1)) == [[], [], [1, 3, 4, 20]]
+    wh.replace("t", rows((1, 1)), ["p"])
+    assert values(wh.split_versions("t", 2, 3)) == [[1, 3, 4, 10, 20], [1], []]
