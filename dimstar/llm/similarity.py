@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstar.llm.components import connected_components
-from dimstar.llm.packed import Arrays, bucket_count, bucket_of, packed_exchange
+from dimstar.llm.packed import Arrays, bucket_count, bucket_of, packed_exchange, unpack
 from dimstar.llm.sketches import frequent_keys, maybe_frequent, sketch_levels
 from dimstar.llm.storage import stored
 from dimstar.llm.words import mix, run_keys, slices, split_words
@@ -18,10 +18,12 @@ from dimstar.llm.words import mix, run_keys, slices, split_words
 SHINGLE_WORDS = 5
 COMMON = 5
 """Shingles that may occur this often come last among a document's pivots."""
-PROFILE, BRIEF = 128, 32
-"""Parts into which shingles fall by key, to compare sets by how many each has in every part."""
+SKETCH, BRIEF = 4096, 1024
+"""Parts into which shingles fall by key. One bit for each part tells whether a set has an odd number there."""
+SLICE_BYTES = 1 << 20
+"""Text whose shingles are held at once."""
 COMPARED = 1 << 18
-"""Pairs whose brief profiles are compared together."""
+"""Pairs whose brief sketches are compared together."""
 MORE_PIVOTS = 63
 """Pivots of the second round in a region; each later round takes eight times as many."""
 
@@ -52,35 +54,45 @@ class _Sets:
         self.node = mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]] + self.size.astype(np.uint64), 22)
 
 
-def _profiles(sets: _Sets) -> np.ndarray:
-    """Shingles of each text by the last bits of their keys."""
-    cell = sets.text * PROFILE + (sets.key >> np.uint64(16) & np.uint64(PROFILE - 1)).astype(np.int64)
-    return np.bincount(cell, minlength=len(sets.size) * PROFILE).reshape(-1, PROFILE).astype(np.uint32)
+def _sketches(sets: _Sets) -> np.ndarray:
+    """A row of bits for each text, in bytes."""
+    cell = sets.text * SKETCH + (sets.key >> np.uint64(16) & np.uint64(SKETCH - 1)).astype(np.int64)
+    bits = np.zeros(len(sets.size) * SKETCH // 8, np.uint8)
+    np.bitwise_xor.at(bits, cell >> 3, np.left_shift(1, cell & 7).astype(np.uint8))
+    return bits.reshape(-1, SKETCH // 8)
+
+
+def _near(left: np.ndarray, right: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Whether sets with these sketches, and so many shingles together, can have a similarity of 0.8.
+
+    Each bit that differs stands for a shingle, or more, that only one of the sets has; at most a ninth may be such.
+    """
+    return 9 * np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64) <= shingles
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, texts in slices(batch["text"]):
+        for at, texts in slices(batch["text"], SLICE_BYTES):
             sets = _Sets(texts)
-            profiles = _profiles(sets)
-            brief = np.minimum(profiles.reshape(len(texts), BRIEF, -1).sum(axis=2), 65535).astype(np.uint16)
+            sketches = _sketches(sets)
+            brief = np.bitwise_xor.reduce(sketches.reshape(len(texts), -1, BRIEF // 8), axis=1)
             fixed = lambda rows: pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows[0].nbytes), len(texts), [None, pa.py_buffer(rows)]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(at, len(texts)), pa.array(sets.size), pa.array(sets.node.view(np.int64)), fixed(profiles), fixed(brief)],
-                names=["doc_id", "n_shingles", "node", "profile", "brief"],
+                [batch["doc_id"].slice(at, len(texts)), pa.array(sets.size), pa.array(sets.node.view(np.int64)), fixed(sketches), fixed(brief)],
+                names=["doc_id", "n_shingles", "node", "sketch", "brief"],
             )
 
 
 def _regions(documents: DataFrame, sketch_bits: int) -> DataFrame:
     """(region, node, size) for regions that hold several different sets, stored."""
-    shingles = lambda batch: (_Sets(texts).key for _, texts in slices(batch["text"]))
+    shingles = lambda batch: (_Sets(texts).key for _, texts in slices(batch["text"], SLICE_BYTES))
     levels = documents.sparkSession.sparkContext.broadcast(sketch_levels(documents.select("text"), shingles, (2, COMMON), sketch_bits))
     buckets = bucket_count(documents.sparkSession)
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Arrays]]:
         twice, common = levels.value
         found = []
-        for _, texts in slices(batch["text"]):
+        for _, texts in slices(batch["text"], SLICE_BYTES):
             sets = _Sets(texts)
             # In front of the key, a bit puts common shingles last in their text; behind it, one marks repeated ones.
             late, again = (maybe_frequent(level, sets.key).astype(np.uint64) for level in (common, twice))
@@ -116,7 +128,8 @@ def _distinct(region: np.ndarray, node: np.ndarray, size: np.ndarray) -> tuple[n
 
 
 def _pairs(regions: DataFrame, first: int, count: int) -> DataFrame:
-    """Pairs of nodes in one region with different labels, of which one is a pivot, and whose brief profiles are close.
+    """Pairs of nodes in one region with different labels, of which one is a pivot, and whose brief sketches are close,
+    with the number of their shingles.
 
     A region's nodes have a fixed order; pivots are the ones from ``first`` on, and each meets those after it.
     """
@@ -126,11 +139,11 @@ def _pairs(regions: DataFrame, first: int, count: int) -> DataFrame:
         region, node, size, label = (table[name].to_numpy() for name in ("region", "node", "size", "label"))
         order = np.lexsort((node, region))
         region, node, size, label = region[order], node[order], size[order], label[order]
-        brief = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint16).reshape(-1, BRIEF)[order]
+        brief = unpack(table["brief"], np.uint64).reshape(-1, BRIEF // 64)[order]
         opens = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
         sizes = np.diff(np.append(opens, len(region)))
         start, place = np.repeat(opens, sizes), np.arange(len(region)) - np.repeat(opens, sizes)
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         other = np.arange(len(region))
         for pivot in range(first, first + count):
             other = other[place[other] > pivot]
@@ -141,23 +154,20 @@ def _pairs(regions: DataFrame, first: int, count: int) -> DataFrame:
             met = np.flatnonzero((label[own] != label[other]) & (5 * small >= 4 * large))
             for part in np.split(met, range(COMPARED, len(met), COMPARED)):
                 left, right = own[part], other[part]
-                apart = np.abs(brief[left].astype(np.int32) - brief[right]).sum(axis=1)
-                close = 9 * apart <= size[left] + size[right]
-                found.append(np.stack([node[left[close]], node[right[close]]], axis=1))
+                close = _near(brief[left], brief[right], size[left] + size[right])
+                found.append(np.stack([node[left], node[right], size[left] + size[right]], axis=1)[close])
         pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "shingles": pairs[:, 2]})
 
     dealt = regions.withColumn("bucket", F.pmod(F.xxhash64("region"), F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, shingles long").distinct()
 
 
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose profiles don't differ by more than sets with a similarity of 0.8 can."""
+    """Pairs whose sketches don't differ by more than sets with a similarity of 0.8 can."""
     for batch in batches:
-        if batch.num_rows:
-            left, right = (np.frombuffer(b"".join(batch[name].to_pylist()), np.uint32).reshape(-1, PROFILE).astype(np.int64) for name in ("left", "right"))
-            close = 9 * np.abs(left - right).sum(axis=1) <= (left + right).sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(close))
+        left, right = (unpack(batch[name], np.uint64).reshape(-1, SKETCH // 64) for name in ("left", "right"))
+        yield batch.select(["a", "b"]).filter(pa.array(_near(left, right, batch["shingles"].to_numpy())))
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +184,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     """Pairs with ``value`` of both their nodes, as left and right."""
     one = pairs.join(table.select(F.col("node").alias("a"), F.col(value).alias("left")), "a")
-    return one.join(table.select(F.col("node").alias("b"), F.col(value).alias("right")), "b").select("a", "b", "left", "right")
+    return one.join(table.select(F.col("node").alias("b"), F.col(value).alias("right")), "b").select(*pairs.columns, "left", "right")
 
 
 def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFrame:
@@ -185,8 +195,9 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     replicating a set to the pivots in its first fifth, rarest first, brings every such pair together in
     some region. Inside a region, sets themselves become pivots, one after another: what is linked to a
     pivot is one group and needs no more comparisons, the rest meets the next pivots, until only one group
-    is left. Before two sets are compared exactly, the distances to 128 fixed parts of all shingles, by the
-    triangle inequality, exclude most pairs.
+    is left. Before two sets are compared exactly, sketches exclude most pairs: a bit for each of 4096 parts
+    of all shingles tells whether a set has an odd number there, so that sets differ by at least as many
+    shingles as their sketches by bits.
 
     Returns doc_id, n_shingles (size of the set) and component_id: the smallest doc_id that links lead to,
     directly or through others. A text without words has an empty set and links with nothing; with fewer than
@@ -194,11 +205,11 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
     doc_id link with nothing and have a null component_id. Other columns are left out.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    described = stored(documents.mapInArrow(_described, "doc_id long, n_shingles long, node long, profile binary, brief binary"))
+    described = stored(documents.mapInArrow(_described, "doc_id long, n_shingles long, node long, sketch binary, brief binary"))
     documents = documents.where("doc_id is not null")
     regions = _regions(documents, sketch_bits)
     empty = documents.sparkSession.createDataFrame([], "a long, b long")
-    nodes = described.select("node", "profile", "brief").dropDuplicates(["node"])
+    nodes = described.select("node", "sketch", "brief").dropDuplicates(["node"])
 
     links, labels = empty, empty.toDF("node", "label")
     first, count = 0, 1
@@ -214,7 +225,7 @@ def near_duplicate_groups(documents: DataFrame, sketch_bits: int = 28) -> DataFr
             regions = known.drop("label")
             nodes = stored(nodes.join(regions.select("node").distinct(), "node", "left_semi"))
         pairs = _pairs(known.join(nodes.select("node", "brief"), "node"), first, count)
-        close = stored(_beside(pairs, nodes, "profile").mapInArrow(_may_link, "a long, b long"))
+        close = stored(_beside(pairs, nodes, "sketch").mapInArrow(_may_link, "a long, b long"))
         found = stored(_beside(close, _sets_of(documents, close), "shingles").mapInArrow(_linked, "a long, b long")) if not close.isEmpty() else close
         if not found.isEmpty():
             links = links.unionAll(found)
@@ -235,7 +246,7 @@ def _sets_of(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {}
-            for _, texts in slices(batch["text"]):
+            for _, texts in slices(batch["text"], SLICE_BYTES):
                 sets = _Sets(texts)
                 for i in np.flatnonzero(maybe_frequent(wanted.value, mix(sets.node))).tolist():
                     found.setdefault(int(sets.node[i].view(np.int64)), sets.key[sets.bounds[i] : sets.bounds[i + 1]].tobytes())

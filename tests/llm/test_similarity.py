@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from dimstar.llm import similarity
 from dimstar.llm.similarity import near_duplicate_groups
 
 
@@ -59,3 +60,16 @@ def test_empty_table_and_repeated_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], schema), sketch_bits=10).collect() == []
     found = near_duplicate_groups(spark.createDataFrame([(7, "a b c"), (7, "a b c"), (5, "a b c")], schema), sketch_bits=10).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 5), (7, 5), (7, 5)]
+
+
+def test_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
+    """Three fifths of their shingles are equal: too few for a link, but enough to meet in many regions."""
+    compared, beside = [], similarity._beside
+    monkeypatch.setattr(similarity, "_beside", lambda pairs, *more: compared.append(pairs.count()) or beside(pairs, *more))
+    draw = random.Random(5)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passages = [words(240) for _ in range(30)]
+    rows = [(i, " ".join(passages[i % 30] + words(160))) for i in range(120)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), sketch_bits=18).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 120
+    assert sum(compared) == 0
