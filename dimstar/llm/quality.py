@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstar.llm.words import Words, run_hash, slices, split_words
+from dimstar.llm.words import Words, mix, run_hash, slices, split_words
 
 ASPECTS = ("junk", "toxic")
 FEATURE_BITS = 20
@@ -158,11 +158,36 @@ def _insult_features() -> np.ndarray:
     return (words.key >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
+def _first_of_copies(text: np.ndarray, number: np.ndarray, n: int, bands: int = 8, rows: int = 4) -> np.ndarray:
+    """Whether each of ``n`` texts is the first of its near copies, as told by the smallest hashes of their features."""
+    first, key = np.ones(n, bool), number.astype(np.uint64)
+    starts = np.searchsorted(text, np.arange(n))
+    for band in range(bands if len(text) else 0):
+        smallest = np.zeros(n, np.uint64)
+        for row in range(band * rows, (band + 1) * rows):
+            smallest = mix(smallest + np.minimum.reduceat(mix(key, row), starts))
+        seen_before = np.ones(n, bool)
+        seen_before[np.unique(smallest, return_index=True)[1]] = False
+        first &= ~seen_before
+    return first
+
+
 def _telling(text: np.ndarray, number: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Features that several toxic texts have and hardly any clean one."""
+    """Features that toxic texts have and hardly any clean one, too often for chance.
+
+    Most words of a language are rare, so some stand in a few toxic texts only by accident. A feature counts if
+    less than one of all features would be spread so unevenly if toxic and clean texts drew from the same words.
+    """
     count = lambda chosen: np.bincount(number[chosen[text]], minlength=1 << FEATURE_BITS)
     in_toxic, in_clean = count(toxic), count(clean)
-    return np.flatnonzero((in_toxic >= 6) & (in_toxic / max(toxic.sum(), 1) > 50 * (in_clean + 0.1) / max(clean.sum(), 1)))
+    both = in_toxic + in_clean
+    share = in_toxic.sum() / max(both.sum(), 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        terms = in_toxic * np.log(in_toxic / (both * share)), in_clean * np.log(in_clean / (both * (1 - share)))
+    # Chernoff's bound: such a spread has a probability of at most exp(-surprise).
+    surprise = sum(map(np.nan_to_num, terms))
+    often = in_toxic / max(toxic.sum(), 1) > 50 * (in_clean + 0.1) / max(clean.sum(), 1)
+    return np.flatnonzero(often & (surprise > np.log(max(np.count_nonzero(both), 1))))
 
 
 def _sample(documents: DataFrame, labels: DataFrame | None) -> pa.Table:
@@ -209,7 +234,9 @@ def train_quality_model(documents: DataFrame, labels: DataFrame | None = None) -
     text, number = np.repeat(np.arange(len(sample)), sizes), lists.flatten().to_numpy().astype(np.int64)
     known = {name: np.nan_to_num(sample[name].to_numpy().astype(float), nan=-1) for name in ("quality", "toxic")}
     toxic, clean, half = known["toxic"] == 1, (known["toxic"] == 0), np.arange(len(sample)) % 2 == 0
-    lexicons = _Lexicons([_insult_features(), *(_telling(text, number, toxic & part, clean & part) for part in (half, ~half))])
+    # Copies of a text repeat all its words, which says nothing more about any of them.
+    parts = [part & _first_of_copies(text, number, len(sample)) for part in (half, ~half)]
+    lexicons = _Lexicons([_insult_features(), *(_telling(text, number, toxic & part, clean & part) for part in parts)])
     style = np.array(sample["style"].to_pylist(), float).reshape(-1, len(STYLE))
     human = {"junk": np.select([known["quality"] == 0, known["quality"] == 1], [BAD, GOOD], SILENT), "toxic": np.select([toxic, clean], [BAD, GOOD], SILENT)}
     own = {"junk": _style_votes(style), "toxic": lexicons.votes(text, number, len(sample))}

@@ -33,6 +33,21 @@ def test_insults_are_found_without_labels(spark):
     assert {r.doc_id for r in rows if r.toxic > 0.5} == set(range(0, 1000, 10))
 
 
+def test_rare_words_and_copies_do_not_mark_toxic_texts(spark):
+    # Made up for the test: each text draws from very many rare words, and some toxic texts stand there in 20 near copies.
+    draw = np.random.default_rng(4)
+    text = lambda: [f"w{i}" for i in draw.integers(0, 60_000, 250)]
+    rows = [(" ".join(text()), 0) for _ in range(1600)]
+    for i in range(1200):
+        words = [*text(), f"insult{i % 4}"]
+        rows += [(" ".join([*words, f"copy{j}"]), 1) for j in range(20 if i % 60 == 0 else 1)]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    labels = frame.where("doc_id % 3 != 0").selectExpr("doc_id", "1 as quality", "toxic")
+    scored = score_quality(frame.withColumnRenamed("toxic", "is_toxic"), train_quality_model(frame.select("doc_id", "text"), labels)).toPandas()
+    assert scored.keep[scored.is_toxic == 0].mean() > 0.98
+    assert (~scored.keep[scored.is_toxic == 1]).mean() > 0.98
+
+
 def test_accuracies_are_recovered():
     draw = np.random.default_rng(1)
     truth = draw.random(20_000) < 0.3
